@@ -51,8 +51,17 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{checked_identifier(table)}")
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now; cached file listings are refreshed first, since
+        another session (a streaming micro-batch, another job) may have written it."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse used from another session, such as a micro-batch's."""
+        other = object.__new__(Warehouse)
+        other.spark, other.location, other.database = spark, self.location, self.database
+        return other
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Drop and recreate ``table`` with ``df``'s rows and schema."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
