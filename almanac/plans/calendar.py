@@ -128,3 +128,54 @@ def valid_requests(run_args: DataFrame) -> DataFrame:
 def run_args_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return argument_problems(read_table(spark, tables_dir, "run_args"))
 
+
+
+# The same results stated in standard SQL over the input tables (DuckDB dialect,
+# where dayofweek is 0 on Sunday); the tests compare each job with its statement.
+_PARSED_RUN_ARGS_SQL = """
+WITH parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(run_date, '^[0-9]{8}')
+         THEN CAST(try_strptime(substr(run_date, 1, 8), '%Y%m%d') AS DATE) END AS run_day,
+    CASE WHEN regexp_matches(run_date_iso, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime(regexp_extract(run_date_iso, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'), '%Y-%m-%d') AS DATE)
+    END AS run_day_iso,
+    CASE WHEN regexp_matches(previous_run_date, '^[0-9]{8}')
+         THEN CAST(try_strptime(substr(previous_run_date, 1, 8), '%Y%m%d') AS DATE) END AS previous_day
+  FROM run_args
+), weeks AS (
+  SELECT *,
+    run_day - CAST(dayofweek(run_day) AS INTEGER) AS floor_day,
+    (run_day - 7) - CAST(dayofweek(run_day - 7) AS INTEGER) AS floor_before,
+    run_day_iso - CAST(dayofweek(run_day_iso) AS INTEGER) AS floor_iso,
+    (run_day_iso - 7) - CAST(dayofweek(run_day_iso - 7) AS INTEGER) AS floor_iso_before
+  FROM parsed
+)
+"""
+
+PARSED_COMPACT_DATES_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_date, run_day FROM weeks"
+PARSED_ISO_DATES_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_date_iso, run_day_iso FROM weeks"
+SHIFTED_RUN_DATES_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, run_day + (7 * -1 + 1) AS shifted FROM weeks"
+WEEK_FLOORS_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, floor_day AS week_start FROM weeks"
+WEEK_CEILINGS_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, floor_day + 7 AS week_end FROM weeks"
+WEEK_MONDAYS_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, floor_day + 1 AS monday FROM weeks"
+PREVIOUS_MONDAYS_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, floor_before + 1 AS last_monday FROM weeks"
+PREVIOUS_WEEKS_SQL = (
+    _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, floor_before + 1 AS week_start, floor_before + 7 AS week_end FROM weeks"
+)
+DAY_KEYS_SQL = _PARSED_RUN_ARGS_SQL + "SELECT run_id, run_day, strftime(run_day, '%Y%m%d') AS key FROM weeks"
+REQUEST_CALENDAR_SQL = _PARSED_RUN_ARGS_SQL + """
+SELECT run_id, run_day, run_day_iso, floor_day + 1 AS monday, floor_before + 1 AS last_monday,
+       floor_before + 1 AS week_start, floor_before + 7 AS week_end,
+       strftime(floor_before + 1, '%Y%m%d') AS start_key,
+       floor_iso + 1 AS monday_iso, floor_iso_before + 1 AS last_monday_iso
+FROM weeks
+"""
+ARGUMENT_PROBLEMS_SQL = _PARSED_RUN_ARGS_SQL + """
+SELECT run_id, 'run_date' AS argument, run_date AS raw_value FROM weeks WHERE run_day IS NULL
+UNION ALL
+SELECT run_id, 'run_date_iso', run_date_iso FROM weeks WHERE run_day_iso IS NULL
+UNION ALL
+SELECT run_id, 'previous_run_date', previous_run_date FROM weeks
+WHERE job_name = 'daily_extract' AND previous_day IS NULL
+"""

@@ -226,3 +226,72 @@ def weekly_extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = weekly_extract_requests(read_table(spark, tables_dir, "run_args"))
     wh = Warehouse.fresh(spark, "weekly-backfill")
     return backfill(spark, requests, visits(spark, tables_dir), wh, "weekly_extract_rows")
+
+
+# Statements of the same results in standard SQL over the input tables (DuckDB
+# dialect); the tests compare each job with its statement.
+DAY_PARTITION_SQL = "SELECT * FROM visits WHERE dt = '20240417'"
+DESTINATION_DAY_SQL = "SELECT * FROM visits WHERE dt = '20240417' AND destination = 'PS_PLAYER'"
+LABELLED_VISITS_SQL = "SELECT dt, visit_id, 'run_date' AS date_name FROM visits"
+LABELLED_UNION_SQL = """
+SELECT dt, visit_id, 'run_date' AS date_name FROM visits WHERE destination = 'PS_PLAYER' AND dt = '20240417'
+UNION ALL
+SELECT dt, visit_id, 'previous_run_date' FROM visits WHERE destination = 'PS_PLAYER' AND dt = '20240416'
+"""
+FIRST_ROW_PER_DAY_SQL = """
+SELECT dt, visit_id, event_key, destination FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY visit_id ASC NULLS LAST, event_key) AS rn FROM visits
+) WHERE rn = 1
+"""
+FIRST_ROWS_SQL = "SELECT * FROM visits ORDER BY event_key LIMIT 10"
+PARAMETERISED_EXTRACT_SQL = (
+    "SELECT dt, visit_id, 'run_date' AS date_name FROM visits WHERE dt = '20240417' AND destination = 'PS_PLAYER'"
+)
+DAILY_EXTRACT_RESULT_SQL = """
+SELECT l.dt, min(v.visit_id) AS visit_id, l.date_name
+FROM (VALUES ('20240417', 'run_date'), ('20240416', 'previous_run_date')) l(dt, date_name)
+JOIN visits v ON v.dt = l.dt AND v.destination = 'PS_PLAYER'
+GROUP BY l.dt, l.date_name
+"""
+WEEKLY_EXTRACT_RESULT_SQL = """
+SELECT dt, min(visit_id) AS visit_id, 'from_R' AS date_name FROM visits
+WHERE dt = strftime((DATE '2024-04-17' - 7) - CAST(dayofweek(DATE '2024-04-17' - 7) AS INTEGER) + 1, '%Y%m%d')
+  AND destination = 'PS_PLAYER'
+GROUP BY dt
+"""
+_REQUEST_DAYS_SQL = """
+WITH days AS (
+  SELECT run_id, job_name, destination,
+    CASE WHEN regexp_matches(run_date, '^[0-9]{8}')
+         THEN CAST(try_strptime(substr(run_date, 1, 8), '%Y%m%d') AS DATE) END AS run_day,
+    CASE WHEN regexp_matches(previous_run_date, '^[0-9]{8}')
+         THEN CAST(try_strptime(substr(previous_run_date, 1, 8), '%Y%m%d') AS DATE) END AS previous_day
+  FROM run_args
+)
+"""
+DAILY_BACKFILL_SQL = _REQUEST_DAYS_SQL + """
+, pairs AS (
+  SELECT run_id, destination, strftime(run_day, '%Y%m%d') AS dt, 'run_date' AS date_name
+  FROM days WHERE job_name = 'daily_extract' AND run_day IS NOT NULL
+  UNION ALL
+  SELECT run_id, destination, strftime(previous_day, '%Y%m%d'), 'previous_run_date'
+  FROM days WHERE job_name = 'daily_extract' AND previous_day IS NOT NULL
+)
+SELECT p.run_id, p.dt, min(v.visit_id) AS visit_id, p.date_name
+FROM pairs p JOIN visits v ON v.dt = p.dt AND v.destination = p.destination
+GROUP BY p.run_id, p.dt, p.date_name
+"""
+WEEKLY_BACKFILL_SQL = _REQUEST_DAYS_SQL + """
+, pairs AS (
+  SELECT run_id, destination,
+         strftime((run_day - 7) - CAST(dayofweek(run_day - 7) AS INTEGER) + 1, '%Y%m%d') AS dt
+  FROM days WHERE job_name = 'weekly_extract' AND run_day IS NOT NULL
+)
+SELECT p.run_id, p.dt, min(v.visit_id) AS visit_id, 'from_R' AS date_name
+FROM pairs p JOIN visits v ON v.dt = p.dt AND v.destination = p.destination
+GROUP BY p.run_id, p.dt
+"""
+LOWEST_VISIT_PER_DAY_SQL = """
+SELECT dt, min(visit_id) AS visit_id, 'run_date' AS date_name FROM visits
+WHERE destination = 'PS_PLAYER' GROUP BY dt
+"""

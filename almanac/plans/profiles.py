@@ -98,3 +98,94 @@ def summed_batch_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """batch_id, row_no and minutes + share of every publish_batches row."""
     batches = read_table(spark, tables_dir, "publish_batches")
     return batches.select("batch_id", "row_no", add(F.col("minutes"), F.col("share")).alias("total"))
+
+
+# Statements of the same results in standard SQL over the input tables (DuckDB
+# dialect); the tests compare each job with its statement.
+SUMMED_BATCH_FIGURES_SQL = "SELECT batch_id, row_no, minutes + share AS total FROM publish_batches"
+
+
+def _batch_column_sql(position: int, name: str, source_type: str) -> str:
+    if source_type == "double":
+        missing = f"({name} IS NULL OR isnan({name}))"
+        whole = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN NOT isinf({name}) AND {name} = floor({name}) END), true)"
+        fits = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN {name} BETWEEN -2147483648 AND 2147483647 END), true)"
+        sql_type = f"CASE WHEN {whole} AND {fits} THEN 'INT' WHEN {whole} THEN 'BIGINT' ELSE 'DECIMAL(18, 4)' END"
+    else:
+        missing = f"({name} IS NULL)"
+        whole = "false"
+        sql_type = "'DATE'" if source_type == "date" else "'VARCHAR(400)'"
+    return (
+        f"SELECT target_table, batch_id, {position} AS position, '{name}' AS column_name, "
+        f"'{source_type}' AS source_type, COALESCE(bool_or({missing}), false) AS has_nulls, "
+        f"{whole} AS all_whole, {sql_type} AS sql_type FROM publish_batches GROUP BY target_table, batch_id"
+    )
+
+
+_BATCH_SOURCE_TYPES = ("string", "double", "string", "double", "double", "double", "date", "string")
+BATCH_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
+    _batch_column_sql(i + 1, n, t) for i, (n, t) in enumerate(zip(BATCH_FRAME, _BATCH_SOURCE_TYPES))
+)
+BATCH_PROFILES_SQL = (
+    "SELECT batch_id, position, column_name, source_type, has_nulls, all_whole FROM (" + BATCH_COLUMN_TYPES_SQL + ")"
+)
+BATCH_TABLE_DEFINITIONS_SQL = (
+    "SELECT batch_id, target_table, string_agg(column_name || ' ' || sql_type, ', ' ORDER BY position) AS definition "
+    "FROM (" + BATCH_COLUMN_TYPES_SQL + ") GROUP BY batch_id, target_table"
+)
+BATCH_SCHEMA_DRIFT_SQL = """
+WITH types AS (""" + BATCH_COLUMN_TYPES_SQL + """),
+firsts AS (SELECT target_table, min(batch_id) AS first_batch FROM publish_batches GROUP BY target_table)
+SELECT t.batch_id, t.target_table, t.column_name, f.sql_type AS first_type, t.sql_type AS batch_type,
+       (t.sql_type = 'INT' AND f.sql_type IN ('BIGINT', 'DECIMAL(18, 4)')) AS fits
+FROM types t JOIN firsts USING (target_table)
+JOIN types f ON f.target_table = t.target_table AND f.batch_id = firsts.first_batch AND f.column_name = t.column_name
+WHERE t.sql_type <> f.sql_type
+"""
+
+# Visits columns with their source types, in table order.
+_VISITS_COLUMNS = (
+    ("event_key", "bigint"), ("dt", "string"), ("visit_id", "bigint"), ("destination", "string"),
+    ("audience_id", "string"), ("event_ts", "timestamp_ntz"), ("received_ts", "timestamp_ntz"),
+    ("page_name", "string"), ("programme_pid", "string"), ("app_type", "string"), ("placement", "string"),
+    ("container", "string"), ("attribute", "string"), ("result", "string"), ("playback_seconds", "double"),
+)
+
+
+def _visits_column_sql(position: int, name: str, source_type: str, width: int = 400) -> str:
+    if source_type == "double":
+        missing = f"({name} IS NULL OR isnan({name}))"
+        whole = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN NOT isinf({name}) AND {name} = floor({name}) END), true)"
+        fits = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN {name} BETWEEN -2147483648 AND 2147483647 END), true)"
+        sql_type = f"CASE WHEN {whole} AND {fits} THEN 'INT' WHEN {whole} THEN 'BIGINT' ELSE 'DECIMAL(18, 4)' END"
+    elif source_type == "bigint":
+        missing, whole, sql_type = f"({name} IS NULL)", "true", "'BIGINT'"
+    else:
+        missing, whole = f"({name} IS NULL)", "false"
+        sql_type = "'TIMESTAMP'" if source_type == "timestamp_ntz" else f"'VARCHAR({width})'"
+    return (
+        f"SELECT {position} AS position, '{name}' AS column_name, '{source_type}' AS source_type, "
+        f"COALESCE(bool_or({missing}), false) AS has_nulls, {whole} AS all_whole, {sql_type} AS sql_type FROM visits"
+    )
+
+
+VISITS_PROFILE_SQL = "\nUNION ALL\n".join(_visits_column_sql(i + 1, n, t) for i, (n, t) in enumerate(_VISITS_COLUMNS))
+VISITS_HAS_NULLS_SQL = "SELECT column_name, has_nulls FROM (" + VISITS_PROFILE_SQL + ")"
+VISITS_WHOLE_NUMBERS_SQL = "SELECT column_name, all_whole FROM (" + VISITS_PROFILE_SQL + ")"
+VISITS_PROFILE_COLUMNS_SQL = (
+    "SELECT position, column_name, source_type, has_nulls, all_whole FROM (" + VISITS_PROFILE_SQL + ")"
+)
+VISITS_WAREHOUSE_TYPES_SQL = "SELECT column_name, sql_type FROM (" + VISITS_PROFILE_SQL + ")"
+VISITS_TABLE_DEFINITION_SQL = (
+    "SELECT string_agg(column_name || ' ' || sql_type, ', ' ORDER BY position) AS definition FROM ("
+    + VISITS_PROFILE_SQL + ")"
+)
+_VISITS_TEXT = [n for n, t in _VISITS_COLUMNS if t == "string"]
+VISITS_WITHOUT_NULL_TOKENS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {n} IN ('NA', '') THEN NULL ELSE {n} END AS {n}" if n in _VISITS_TEXT else n for n, _ in _VISITS_COLUMNS
+) + " FROM visits"
+VISITS_CONFORMED_SQL = "SELECT " + ", ".join(
+    "CAST(CASE WHEN isnan(playback_seconds) THEN NULL ELSE playback_seconds END AS DECIMAL(18, 4)) AS playback_seconds"
+    if n == "playback_seconds" else n
+    for n, _ in _VISITS_COLUMNS
+) + " FROM visits"

@@ -149,3 +149,22 @@ def daily_publish_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         text_width=VISITS_TEXT_WIDTH,
     )
     return plan.select("dt", "row_count", "definition", "status", "permanent_rows")
+
+
+# Statements of the same results in standard SQL over the input tables (DuckDB
+# dialect); the tests compare each job with its statement.
+LATEST_BATCH_ROWS_SQL = """
+SELECT target_table, batch_id, row_no, dt, visit_id, destination, minutes, share, event_count, run_day, note
+FROM publish_batches
+WHERE (target_table, batch_id) IN (SELECT target_table, max(batch_id) FROM publish_batches GROUP BY target_table)
+"""
+ALL_BATCH_ROWS_SQL = """
+SELECT target_table, batch_id, row_no, dt, visit_id, destination, minutes, share, event_count, run_day, note
+FROM publish_batches
+"""
+LOAD_LOG_AFTER_APPEND_SQL = """
+SELECT job, updated_by, updated_date, started, finished FROM load_log
+UNION ALL
+SELECT 'audience_daily', 'svc_audience_loader', DATE '2024-05-06',
+       TIMESTAMP '2024-05-06 06:00:00', TIMESTAMP '2024-05-06 06:00:42'
+"""
