@@ -15,7 +15,7 @@ from almanac.operators import extract, publishing
 from almanac.operators.profiling import Profile
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
 from almanac.session import read_table
-from almanac.warehouse import LOAD_LOG_DDL, Warehouse, load_log_entry
+from almanac.warehouse import LOAD_LOG_DDL, Warehouse, for_each_table, load_log_entry
 
 # Parameters of the checked example runs.
 EXTRACT_DAY = "20240403"
@@ -45,11 +45,21 @@ def replace_latest_tables(warehouse: Warehouse, batches: DataFrame) -> DataFrame
     table shows which batch it holds. Returns all latest tables' contents."""
     last = batches.groupBy("target_table").agg(F.max("batch_id").alias("batch_id"))
     latest_rows = batches.join(last, ["target_table", "batch_id"], "left_semi")
-    out = None
-    for target in _targets(batches):
+    targets = _targets(batches)
+
+    def replace(target: str) -> None:
         rows = latest_rows.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
         warehouse.replace(rows, f"{target}_latest")
-        contents = warehouse.read(f"{target}_latest").select(F.lit(target).alias("target_table"), "*")
+
+    for_each_table(replace, targets)
+    return _union_tables(warehouse, [(t, f"{t}_latest") for t in targets])
+
+
+def _union_tables(warehouse: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
+    """The contents of several tables as one frame, each row labelled with its target."""
+    out = None
+    for target, table in tables:
+        contents = warehouse.read(table).select(F.lit(target).alias("target_table"), "*")
         out = contents if out is None else out.unionByName(contents)
     return out
 
@@ -67,11 +77,14 @@ def create_permanent_tables(warehouse: Warehouse, batches: DataFrame) -> DataFra
     definitions = {}
     for r in profile.select("target_table", "position", "column_name", "sql_type").collect():
         definitions.setdefault(r.target_table, []).append((r.position, r.column_name, r.sql_type))
-    stored = []
-    for target, cols in sorted(definitions.items()):
-        warehouse.create_if_absent(target, [(name, t) for _, name, t in sorted(cols)])
-        for position, (name, dtype) in enumerate(warehouse.column_types(target), start=1):
-            stored.append((target, position, name, publishing.warehouse_type_name(dtype)))
+    def create(target: str) -> list[tuple]:
+        warehouse.create_if_absent(target, [(name, t) for _, name, t in sorted(definitions[target])])
+        return [
+            (target, position, name, publishing.warehouse_type_name(dtype))
+            for position, (name, dtype) in enumerate(warehouse.column_types(target), start=1)
+        ]
+
+    stored = [row for rows in for_each_table(create, sorted(definitions)) for row in rows]
     return warehouse.spark.createDataFrame(
         stored, "target_table string, position int, column_name string, sql_type string"
     )
@@ -87,14 +100,15 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
     row_no ahead of the frame columns. Returns all permanent tables' contents."""
     columns = ("batch_id", "row_no", *BATCH_FRAME)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batches.select(*columns).schema.fields)
-    out = None
-    for target in _targets(batches):
+    targets = _targets(batches)
+
+    def append(target: str) -> None:
         warehouse.create_with_ddl_if_absent(target, ddl)
         rows = batches.where(F.col("target_table") == F.lit(target)).select(*columns)
         warehouse.append_positional(rows, target)
-        contents = warehouse.read(target).select(F.lit(target).alias("target_table"), "*")
-        out = contents if out is None else out.unionByName(contents)
-    return out
+
+    for_each_table(append, targets)
+    return _union_tables(warehouse, [(t, t) for t in targets])
 
 
 def table_append_positional(spark: SparkSession, tables_dir: str) -> DataFrame:

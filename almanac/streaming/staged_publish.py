@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from almanac.streaming.sources import read_stream
 
 from almanac.sources import staged_csv
-from almanac.warehouse import Warehouse
+from almanac.warehouse import Warehouse, for_each_table
 
 PERMANENT_DDL = (
     "target_table STRING, object_key STRING, staged_at TIMESTAMP_NTZ, record_no INT, dt STRING, visit_id BIGINT, "
@@ -51,7 +51,8 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
         )
         loaded = staged_csv.loaded_records(uploads)
         targets = sorted(r[0] for r in loaded.select("target_table").distinct().collect())
-        for target in targets:
+
+        def load_target(target: str) -> None:
             rows = loaded.where(F.col("target_table") == F.lit(target))
             latest = staged_csv.latest_uploads(rows).select(*staged_csv.STAGED_COLUMNS)
             warehouse.replace(latest, f"{target}_latest")
@@ -70,6 +71,8 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
                 F.lit(finished.isoformat(sep=" ")).cast("timestamp_ntz").alias("finished"),
             )
             warehouse.append_load_log(f"{target}_history", log_rows)
+
+        for_each_table(load_target, targets)
     finally:
         uploads.unpersist()
 
@@ -106,7 +109,7 @@ def permanent_contents(warehouse: Warehouse) -> DataFrame | None:
     names = [
         t.name
         for t in spark.catalog.listTables(warehouse.database)
-        if not t.name.endswith(("_latest", "_history")) and t.name != FAILURES_TABLE
+        if not t.isTemporary and not t.name.endswith(("_latest", "_history")) and t.name != FAILURES_TABLE
     ]
     out = None
     for name in sorted(names):

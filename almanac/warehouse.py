@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ EXTRACT_TABLE_DDL = "dt STRING, visit_id BIGINT, date_name STRING"
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def for_each_table(write: Callable[[str], object], tables: Iterable[str], parallelism: int = 8) -> list:
+    """Run ``write`` for every table. Writes to different tables are independent, so
+    they are submitted from a thread pool and Spark runs their jobs side by side
+    instead of one table after another; the first failure is raised."""
+    names = list(tables)
+    if len(names) <= 1:
+        return [write(n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(names))) as pool:
+        return list(pool.map(write, names))
+
+
 def checked_identifier(name: str) -> str:
     if not _IDENTIFIER.match(name or ""):
         raise ValueError(f"not a plain table name: {name!r}")
