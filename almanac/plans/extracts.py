@@ -143,16 +143,23 @@ def weekly_extract_job(
             dates.parse_iso_date(F.lit(run_date_iso).cast("string")).alias("run_day_iso"),
         ).first()
         log.info("weekly extract arguments %r %r parse as %s %s", run_date, run_date_iso, parsed.run_day, parsed.run_day_iso)
-    target = dates.day_key(dates.previous_monday(F.lit(day)))
-    rows = (
+    rows = weekly_extract_rows(source, destination, day, label)
+    warehouse.create_with_ddl_if_absent(table, EXTRACT_TABLE_DDL)
+    warehouse.append_positional(rows, table)
+    return warehouse.read(table)
+
+
+def weekly_extract_rows(source: DataFrame, destination: str, as_of: dt.date, label: str = WEEKLY_LABEL) -> DataFrame:
+    """At most one row: the Monday of the previous reporting week of ``as_of`` as a day
+    key, with the destination's lowest visit id that day. The day key is computed
+    from a literal, so it folds to a constant that is pushed into the scan."""
+    target = dates.day_key(dates.previous_monday(F.lit(as_of)))
+    return (
         source.where((F.col("dt") == target) & (F.col("destination") == F.lit(destination)))
         .groupBy("dt")
         .agg(F.min("visit_id").alias("visit_id"))
         .select("dt", "visit_id", F.lit(label).alias("date_name"))
     )
-    warehouse.create_with_ddl_if_absent(table, EXTRACT_TABLE_DDL)
-    warehouse.append_positional(rows, table)
-    return warehouse.read(table)
 
 
 def weekly_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
