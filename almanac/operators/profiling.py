@@ -37,6 +37,7 @@ DEFAULT_TEXT_WIDTH = 400
 NULL_TOKENS = ("NA", "")
 INFINITY = float("inf")
 
+# Fields of one column's profile, in order.
 PROFILE_FIELDS = (
     "position",
     "column_name",
@@ -146,54 +147,66 @@ class Profile:
         self.where = where
         self.text_width = text_width
 
-    def _column_stats(self, slot: int, spec: ColumnSpec) -> Column:
+    def _column_stats(self, slot: int, spec: ColumnSpec) -> dict[str, Column]:
+        """The aggregates one column needs, as flat named outputs. Statistics that a
+        column's type already decides are constants added after the aggregate, which
+        keeps the aggregate narrow enough for whole-stage code generation."""
         c = quoted(spec.name)
         scope = self.where if self.where is not None else F.lit(True)
         missing = is_missing(c, spec.dtype)
         present = scope & ~missing
-        has_nulls = F.coalesce(F.bool_or(scope & missing), F.lit(False))
-        if spec.kind == "number":
-            whole = F.lit(True) if isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else (c % 1 == 0)
+        out = {"has_nulls": F.bool_or(scope & missing)}
+        if spec.kind == "number" and not isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             infinite = (F.abs(c) == F.lit(INFINITY)) if is_floating(spec.dtype) else F.lit(False)
-            all_whole = F.coalesce(F.bool_and(F.when(present, whole & ~infinite)), F.lit(True))
-            if isinstance(spec.dtype, T.LongType):
-                # A 64-bit integer column keeps its width whatever its values.
-                fits_int = F.lit(False)
-            elif isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-                fits_int = F.lit(True)
-            else:
-                fits_int = F.coalesce(F.bool_and(F.when(present, (c >= INT_MIN) & (c <= INT_MAX))), F.lit(True))
-            has_infinity = F.coalesce(F.bool_or(present & infinite), F.lit(False))
+            out["all_whole"] = F.bool_and(F.when(present, (c % 1 == 0) & ~infinite))
+            out["fits_int"] = F.bool_and(F.when(present, (c >= INT_MIN) & (c <= INT_MAX)))
+            if is_floating(spec.dtype):
+                out["has_infinity"] = F.bool_or(present & infinite)
+        if spec.kind == "text":
+            out["max_bytes"] = F.max(F.when(scope, F.octet_length(c)))
+        return {f"_s{slot}_{k}": v for k, v in out.items()}
+
+    def _column_profile(self, slot: int, spec: ColumnSpec, outputs: set[str]) -> Column:
+        def stat(name: str, default: Column) -> Column:
+            key = f"_s{slot}_{name}"
+            return F.coalesce(F.col(key), default) if key in outputs else default
+
+        integral = isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        if spec.kind == "number" and integral:
+            # Integer columns are whole; 32-bit and narrower ones fit INT, 64-bit ones
+            # keep their width whatever their values.
+            all_whole, fits_int = F.lit(True), F.lit(not isinstance(spec.dtype, T.LongType))
+        elif spec.kind == "number":
+            all_whole, fits_int = stat("all_whole", F.lit(True)), stat("fits_int", F.lit(True))
         else:
-            all_whole = F.lit(False)
-            fits_int = F.lit(False)
-            has_infinity = F.lit(False)
-        max_bytes = F.max(F.when(scope, F.octet_length(c))) if spec.kind == "text" else F.lit(None).cast("int")
+            all_whole, fits_int = F.lit(False), F.lit(False)
+        max_bytes = F.col(f"_s{slot}_max_bytes") if spec.kind == "text" else F.lit(None).cast("int")
+        sql_type = sql_type_for(spec.kind, all_whole, fits_int, self.text_width)
         return F.struct(
             F.lit(spec.position).alias("position"),
             F.lit(spec.name).alias("column_name"),
             F.lit(spec.source_type).alias("source_type"),
             F.lit(spec.kind).alias("kind"),
-            has_nulls.alias("has_nulls"),
+            stat("has_nulls", F.lit(False)).alias("has_nulls"),
             all_whole.alias("all_whole"),
             fits_int.alias("fits_int"),
-            has_infinity.alias("has_infinity"),
+            stat("has_infinity", F.lit(False)).alias("has_infinity"),
             max_bytes.alias("max_bytes"),
+            sql_type.alias("sql_type"),
         ).alias(f"_c{slot}")
 
     def wide(self) -> DataFrame:
         """One row per group: the ``by`` columns, ``row_count``, ``definition`` and a
         struct ``_c<i>`` per profiled column that also carries its ``sql_type``."""
-        stats = [self._column_stats(i, s) for i, s in enumerate(self.specs)]
+        stats: dict[str, Column] = {}
+        for i, spec in enumerate(self.specs):
+            stats.update(self._column_stats(i, spec))
         rows = F.count_if(self.where) if self.where is not None else F.count(F.lit(1))
         grouped = self.df.groupBy(*self.by) if self.by else self.df.groupBy()
-        agg = grouped.agg(rows.alias("row_count"), *stats)
-        typed = []
-        for i, spec in enumerate(self.specs):
-            s = F.col(f"_c{i}")
-            sql_type = sql_type_for(spec.kind, s["all_whole"], s["fits_int"], self.text_width)
-            typed.append(F.struct(*[s[f].alias(f) for f in PROFILE_FIELDS], sql_type.alias("sql_type")).alias(f"_c{i}"))
-        out = agg.select(*self.by, "row_count", *typed)
+        agg = grouped.agg(rows.alias("row_count"), *[v.alias(k) for k, v in stats.items()])
+        outputs = set(stats)
+        profiles = [self._column_profile(i, spec, outputs) for i, spec in enumerate(self.specs)]
+        out = agg.select(*self.by, "row_count", *profiles)
         definition = F.concat_ws(
             ", ", *[F.concat(F.lit(spec.name + " "), F.col(f"_c{i}.sql_type")) for i, spec in enumerate(self.specs)]
         )
