@@ -117,3 +117,41 @@ def test_batch_publisher_matches_sequential_model(spark, folder):
         assert wh.read(target).count() == last[4]
         assert wh.read(f"{target}_latest").count() == last[1]
         assert wh.read(f"{target}_history").count() == len(published)
+
+
+def _visits_model(visits: pd.DataFrame, destination: str, width: int) -> dict:
+    """Publish one destination's visits day by day with the documented rules."""
+    texts = [c for c in visits.columns if visits[c].dtype == object]
+    out, permanent, count = {}, None, 0
+    for day in sorted(visits["dt"].unique()):
+        batch = visits[(visits["dt"] == day) & (visits["destination"] == destination)]
+        types, bad = [], False
+        for c in visits.columns:
+            if c in texts:
+                types.append(f"VARCHAR({width})")
+                bad = bad or any(isinstance(v, str) and len(v.encode("utf-8")) > width for v in batch[c])
+            elif c in ("event_ts", "received_ts"):
+                types.append("TIMESTAMP")
+            elif c in ("event_key", "visit_id"):
+                types.append("BIGINT")
+            else:
+                t, infinite = _python_type([None if pd.isna(v) else float(v) for v in batch[c]])
+                types.append(t)
+                bad = bad or infinite
+        if not bad and permanent is not None:
+            bad = not all(publishing.profiling.type_fits(p, b) for p, b in zip(permanent, types))
+        if not bad:
+            permanent = permanent or types
+            count += len(batch)
+        definition = ", ".join(f"{c} {t}" for c, t in zip(visits.columns, types))
+        out[day] = (len(batch), definition, "rejected" if bad else "published", count)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_publish_backfill_matches_sequential_model(spark, folder):
+    from almanac.plans.publishing import daily_publish_backfill
+
+    d = tables_dir(folder)
+    got = {r.dt: (r.row_count, r.definition, r.status, r.permanent_rows) for r in daily_publish_backfill(spark, d).collect()}
+    assert got == _visits_model(pd.read_parquet(f"{d}/visits.parquet"), "PS_PLAYER", 2000)
