@@ -155,3 +155,20 @@ def test_daily_publish_backfill_matches_sequential_model(spark, folder):
     d = tables_dir(folder)
     got = {r.dt: (r.row_count, r.definition, r.status, r.permanent_rows) for r in daily_publish_backfill(spark, d).collect()}
     assert got == _visits_model(pd.read_parquet(f"{d}/visits.parquet"), "PS_PLAYER", 2000)
+
+
+def test_staged_and_direct_publishing_give_the_same_tables(spark):
+    from almanac.session import new_run_dir
+
+    visits = spark.read.parquet(f"{tables_dir('sf0.01')}/visits.parquet").where("dt = '20240403'")
+    direct, staged = Warehouse.fresh(spark, "direct"), Warehouse.fresh(spark, "staged")
+    a = publishing.publish_frame(direct, visits, "day", text_width=2000, clock=_clock).collect()
+    b = publishing.publish_frame(
+        staged, visits, "day", text_width=2000, clock=_clock, stage_dir=new_run_dir(spark, "stage")
+    ).collect()
+    assert a == b
+    for table in ("day_latest", "day", "day_history"):
+        assert direct.read(table).schema == staged.read(table).schema
+        assert sorted(map(tuple, direct.read(table).collect()), key=repr) == sorted(
+            map(tuple, staged.read(table).collect()), key=repr
+        )
