@@ -161,6 +161,7 @@ def daily_publish_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dt",
         where=F.col("destination") == F.lit(DESTINATION),
         text_width=VISITS_TEXT_WIDTH,
+        targets=[DAY_TARGET],
     )
     return plan.select("dt", "row_count", "definition", "status", "permanent_rows")
 
