@@ -48,3 +48,21 @@ def test_backfill_broadcasts_the_requests(spark):
     plan = _formatted(rows)
     assert "BroadcastHashJoin LeftSemi" in plan
     assert "ReadSchema: struct<dt:string,visit_id:bigint,destination:string>" in plan
+
+
+def test_day_scan_prunes_partitions_of_a_partitioned_table(spark):
+    from almanac.session import new_run_dir
+
+    folder = new_run_dir(spark, "partitioned") + "/visits"
+    read_table(spark, tables_dir("sf0.001"), "visits").write.partitionBy("dt").parquet(folder)
+    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        visits = spark.read.parquet(folder)
+        day = extract.day_partition_scan(visits, "20240417")
+        plan = _formatted(day)
+        assert "PartitionFilters: [isnotnull(dt" in plan and "(dt" in plan and "= 20240417)" in plan
+        expected = read_table(spark, tables_dir("sf0.001"), "visits").where("dt = '20240417'").count()
+        assert day.count() == expected
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
