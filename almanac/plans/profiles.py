@@ -144,7 +144,7 @@ WHERE t.sql_type <> f.sql_type
 """
 
 # Visits columns with their source types, in table order.
-_VISITS_COLUMNS = (
+VISITS_COLUMNS = (
     ("event_key", "bigint"), ("dt", "string"), ("visit_id", "bigint"), ("destination", "string"),
     ("audience_id", "string"), ("event_ts", "timestamp_ntz"), ("received_ts", "timestamp_ntz"),
     ("page_name", "string"), ("programme_pid", "string"), ("app_type", "string"), ("placement", "string"),
@@ -152,7 +152,7 @@ _VISITS_COLUMNS = (
 )
 
 
-def _visits_column_sql(position: int, name: str, source_type: str, width: int = 400) -> str:
+def visits_column_sql(position: int, name: str, source_type: str, width: int = 400, source: str = "visits") -> str:
     if source_type == "double":
         missing = f"({name} IS NULL OR isnan({name}))"
         whole = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN NOT isinf({name}) AND {name} = floor({name}) END), true)"
@@ -165,11 +165,11 @@ def _visits_column_sql(position: int, name: str, source_type: str, width: int =
         sql_type = "'TIMESTAMP'" if source_type == "timestamp_ntz" else f"'VARCHAR({width})'"
     return (
         f"SELECT {position} AS position, '{name}' AS column_name, '{source_type}' AS source_type, "
-        f"COALESCE(bool_or({missing}), false) AS has_nulls, {whole} AS all_whole, {sql_type} AS sql_type FROM visits"
+        f"COALESCE(bool_or({missing}), false) AS has_nulls, {whole} AS all_whole, {sql_type} AS sql_type FROM {source}"
     )
 
 
-VISITS_PROFILE_SQL = "\nUNION ALL\n".join(_visits_column_sql(i + 1, n, t) for i, (n, t) in enumerate(_VISITS_COLUMNS))
+VISITS_PROFILE_SQL = "\nUNION ALL\n".join(visits_column_sql(i + 1, n, t) for i, (n, t) in enumerate(VISITS_COLUMNS))
 VISITS_HAS_NULLS_SQL = "SELECT column_name, has_nulls FROM (" + VISITS_PROFILE_SQL + ")"
 VISITS_WHOLE_NUMBERS_SQL = "SELECT column_name, all_whole FROM (" + VISITS_PROFILE_SQL + ")"
 VISITS_PROFILE_COLUMNS_SQL = (
@@ -180,12 +180,12 @@ VISITS_TABLE_DEFINITION_SQL = (
     "SELECT string_agg(column_name || ' ' || sql_type, ', ' ORDER BY position) AS definition FROM ("
     + VISITS_PROFILE_SQL + ")"
 )
-_VISITS_TEXT = [n for n, t in _VISITS_COLUMNS if t == "string"]
+_VISITS_TEXT = [n for n, t in VISITS_COLUMNS if t == "string"]
 VISITS_WITHOUT_NULL_TOKENS_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN {n} IN ('NA', '') THEN NULL ELSE {n} END AS {n}" if n in _VISITS_TEXT else n for n, _ in _VISITS_COLUMNS
+    f"CASE WHEN {n} IN ('NA', '') THEN NULL ELSE {n} END AS {n}" if n in _VISITS_TEXT else n for n, _ in VISITS_COLUMNS
 ) + " FROM visits"
 VISITS_CONFORMED_SQL = "SELECT " + ", ".join(
     "CAST(CASE WHEN isnan(playback_seconds) THEN NULL ELSE playback_seconds END AS DECIMAL(18, 4)) AS playback_seconds"
     if n == "playback_seconds" else n
-    for n, _ in _VISITS_COLUMNS
+    for n, _ in VISITS_COLUMNS
 ) + " FROM visits"

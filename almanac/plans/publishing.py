@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import extract, publishing
 from almanac.operators.profiling import Profile
+from almanac.plans import profiles
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
 from almanac.session import read_table
 from almanac.warehouse import LOAD_LOG_DDL, Warehouse, for_each_table, load_log_entry
@@ -183,3 +184,12 @@ UNION ALL
 SELECT 'audience_daily', 'svc_audience_loader', DATE '2024-05-06',
        TIMESTAMP '2024-05-06 06:00:00', TIMESTAMP '2024-05-06 06:00:42'
 """
+FIRST_BATCH_DEFINITIONS_SQL = (
+    "WITH types AS (" + profiles.BATCH_COLUMN_TYPES_SQL + "), "
+    "firsts AS (SELECT target_table, min(batch_id) AS batch_id FROM publish_batches GROUP BY target_table) "
+    "SELECT target_table, position, column_name, sql_type FROM types JOIN firsts USING (target_table, batch_id)"
+)
+_DAY_EXTRACT = "(SELECT * FROM visits WHERE dt = '20240403' AND destination = 'PS_PLAYER')"
+PUBLISHED_DAY_TYPES_SQL = "SELECT position, column_name, sql_type FROM (" + "\nUNION ALL\n".join(
+    profiles.visits_column_sql(i + 1, n, t, 2000, _DAY_EXTRACT) for i, (n, t) in enumerate(profiles.VISITS_COLUMNS)
+) + ")"
