@@ -46,11 +46,12 @@ def checked_identifier(name: str) -> str:
 class Warehouse:
     """A database of tables rooted at ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, create: bool = True):
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = checked_identifier(database or f"almanac_{uuid.uuid4().hex[:12]}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        if create:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -71,9 +72,7 @@ class Warehouse:
 
     def in_session(self, spark: SparkSession) -> Warehouse:
         """The same warehouse used from another session, such as a micro-batch's."""
-        other = object.__new__(Warehouse)
-        other.spark, other.location, other.database = spark, self.location, self.database
-        return other
+        return Warehouse(spark, self.location, self.database, create=False)
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Drop and recreate ``table`` with ``df``'s rows and schema."""
