@@ -21,7 +21,7 @@ def staged_file_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "file-sync")
     schema = read_table(spark, tables_dir, "staged_objects").schema
     file_sync.sync_uploads(spark, _path(tables_dir, "staged_objects"), schema, f"{run}/uploads", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/uploads")
+    return file_sync.synced_uploads(spark, f"{run}/uploads")
 
 
 def daily_extract_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

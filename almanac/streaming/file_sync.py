@@ -1,15 +1,18 @@
 """Incremental, append-only copy of staged uploads.
 
 The upload table is read as a file stream; each micro-batch carries the files not
-yet seen, tracked in the checkpoint. Exact repeats are dropped with streaming
-deduplication keyed on the object key, time and a SHA-256 of the body, so the state
-holds fixed-size keys rather than bodies. The Parquet file sink only ever adds files
-and commits each batch once through its own log, so a stop and restart, or a run
-with no new input, copies nothing twice and never deletes destination data.
+yet seen, tracked in the checkpoint. Every micro-batch drops exact repeats with a
+batch deduplication (a partial aggregate, so many copies of one upload collapse on
+the map side) and then appends only the uploads the destination lacks, found by
+matching the batch's keys against the destination (the batch is the small side of
+both joins). The destination only ever receives new files, and a replayed or rerun
+batch finds its uploads already there, so a stop and restart, or a run with no new
+input, copies nothing twice and deletes nothing. No streaming state is kept.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +20,31 @@ from pyspark.sql import types as T
 from almanac.streaming.sources import read_stream
 
 UPLOAD_COLUMNS = ("object_key", "staged_at", "body")
+UPLOAD_KEY = ["object_key", "staged_at", "body_sha"]
 
 
-def distinct_uploads(stream: DataFrame) -> DataFrame:
-    keyed = stream.select(*UPLOAD_COLUMNS).withColumn("body_sha", F.sha2(F.col("body"), 256))
-    return keyed.dropDuplicates(["object_key", "staged_at", "body_sha"]).drop("body_sha")
+def distinct_uploads(batch: DataFrame) -> DataFrame:
+    """Exact repeats dropped; ``body_sha`` keys an upload without comparing bodies."""
+    keyed = batch.select(*UPLOAD_COLUMNS).withColumn("body_sha", F.sha2(F.col("body"), 256))
+    return keyed.dropDuplicates(UPLOAD_KEY)
+
+
+def missing_rows(rows: DataFrame, existing: DataFrame | None, key: list[str]) -> DataFrame:
+    """``rows`` whose key ``existing`` lacks. The keys already present are found by a
+    semi-join of ``existing`` against the (small) new keys, then removed from the
+    rows, so the existing data is scanned on its key columns but never shuffled whole
+    or broadcast."""
+    if existing is None:
+        return rows
+    present = existing.select(*key).join(rows.select(*key).distinct(), key, "left_semi").distinct()
+    return rows.join(present, key, "left_anti")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def sync_uploads(
@@ -33,15 +56,24 @@ def sync_uploads(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Copy the uploads under ``source`` that ``destination`` lacks; returns when all
-    input available at the start has been copied."""
+    input available at the start has been copied. The destination keeps
+    ``body_sha`` beside each upload for cheap matching."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    uploads = distinct_uploads(stream)
+
+    def copy_new(batch: DataFrame, batch_id: int) -> None:
+        uploads = distinct_uploads(batch)
+        existing = read_if_present(batch.sparkSession, destination)
+        missing_rows(uploads, existing, UPLOAD_KEY).write.mode("append").parquet(destination)
+
     query = (
-        uploads.writeStream.format("parquet")
-        .option("path", destination)
+        stream.writeStream.foreachBatch(copy_new)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def synced_uploads(spark: SparkSession, destination: str) -> DataFrame:
+    """The destination's uploads as (object_key, staged_at, body)."""
+    return spark.read.parquet(destination).select(*UPLOAD_COLUMNS)

@@ -1,12 +1,14 @@
 """Publishing staged CSV uploads as they arrive.
 
-Uploads stream in from the staging table; exact repeats are dropped with streaming
-deduplication on (key, time, target, body hash). Each micro-batch checks its uploads,
-then per target: replaces ``<target>_latest`` with the newest loaded upload, appends
-all loaded rows to ``<target>`` and adds one load-log row per loaded upload to
+Uploads stream in from the staging table. Each micro-batch drops exact repeats with
+a batch deduplication (combined map-side, so many copies of one upload never meet in
+one task), checks its uploads, and then per target keeps only the rows the permanent
+table lacks: it replaces ``<target>_latest`` with the newest of those uploads,
+appends them to ``<target>`` and adds one load-log row per upload to
 ``<target>_history``. Failed uploads are appended to ``staged_upload_failures``.
-Rows and log entries carry the upload identity, and a replayed batch only appends
-what the tables lack, so a restart never loads an upload twice.
+Rows carry the upload identity, so an upload repeated in a later batch, or a batch
+replayed after a restart, finds its rows present and loads nothing twice. No
+streaming state is kept.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from almanac.streaming.file_sync import missing_rows
 from almanac.streaming.sources import read_stream
 
 from almanac.sources import staged_csv
@@ -33,8 +36,6 @@ ROW_KEY = ["object_key", "staged_at", "record_no"]
 DEFAULT_USER = "svc_stage_loader"
 
 
-def _new_rows(rows: DataFrame, existing: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(existing.select(*key), key, "left_anti")
 
 
 def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFAULT_USER, clock=dt.datetime.now) -> None:
@@ -46,7 +47,7 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
         warehouse.create_with_ddl_if_absent(FAILURES_TABLE, FAILURES_DDL)
         failed = staged_csv.failed_uploads(uploads).select("object_key", "staged_at", "target_table")
         warehouse.append_positional(
-            _new_rows(failed, warehouse.read(FAILURES_TABLE), ["object_key", "staged_at", "target_table"]),
+            missing_rows(failed, warehouse.read(FAILURES_TABLE), ["object_key", "staged_at", "target_table"]),
             FAILURES_TABLE,
         )
         loaded = staged_csv.loaded_records(uploads)
@@ -54,12 +55,14 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
 
         def load_target(target: str) -> None:
             rows = loaded.where(F.col("target_table") == F.lit(target))
-            latest = staged_csv.latest_uploads(rows).select(*staged_csv.STAGED_COLUMNS)
-            warehouse.replace(latest, f"{target}_latest")
             warehouse.create_with_ddl_if_absent(target, PERMANENT_DDL)
-            # Materialise what the table lacks before appending, so the log below
-            # names exactly the uploads this run added, also on a replay.
-            fresh = _new_rows(rows, warehouse.read(target), ROW_KEY).select(*PERMANENT_COLUMNS).checkpoint()
+            # Materialise what the table lacks before writing, so a replayed batch or a
+            # repeated upload neither appends, replaces the latest table nor logs again.
+            fresh = missing_rows(rows, warehouse.read(target), ROW_KEY).select(*PERMANENT_COLUMNS).checkpoint()
+            if fresh.isEmpty():
+                return
+            latest = staged_csv.latest_uploads(fresh).select(*staged_csv.STAGED_COLUMNS)
+            warehouse.replace(latest, f"{target}_latest")
             warehouse.append_positional(fresh, target)
             loaded_uploads = fresh.select("object_key", "staged_at").distinct()
             finished = clock()
@@ -85,11 +88,7 @@ def publish_staged_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    stream = read_stream(spark, source, schema, max_files_per_trigger)
-    keyed = stream.withColumn("body_sha", F.sha2(F.col("body"), 256)).dropDuplicates(
-        ["object_key", "staged_at", "target_table", "body_sha"]
-    )
-    uploads = keyed.select(*staged_csv.UPLOAD_KEY, "body")
+    uploads = read_stream(spark, source, schema, max_files_per_trigger).select(*staged_csv.UPLOAD_KEY, "body")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         publish_micro_batch(warehouse, batch)

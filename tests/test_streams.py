@@ -32,12 +32,12 @@ def test_file_sync_resumes_without_copying_twice(spark):
     half = src.num_rows // 2
     _arrive(src, source, "part-1.parquet", slice(0, half))
     file_sync.sync_uploads(spark, source, schema, dest, ckpt)
-    first = spark.read.parquet(dest).count()
+    first = file_sync.synced_uploads(spark, dest).count()
     _arrive(src, source, "part-2.parquet", slice(half, src.num_rows))
     _arrive(src, source, "part-3.parquet", slice(0, half))
     file_sync.sync_uploads(spark, source, schema, dest, ckpt)
     file_sync.sync_uploads(spark, source, schema, dest, ckpt)
-    got = [tuple(r) for r in spark.read.parquet(dest).collect()]
+    got = [tuple(r) for r in file_sync.synced_uploads(spark, dest).collect()]
     expected = {(r["object_key"], r["staged_at"], r["body"]) for r in src.to_pylist()}
     assert first <= len(got)
     assert_same_bag(got, list(expected), "synced uploads")
