@@ -172,3 +172,12 @@ def test_staged_and_direct_publishing_give_the_same_tables(spark):
         assert sorted(map(tuple, direct.read(table).collect()), key=repr) == sorted(
             map(tuple, staged.read(table).collect()), key=repr
         )
+
+
+def test_reordered_columns_are_refused_before_writing(spark):
+    wh = Warehouse.fresh(spark, "publish-test")
+    publishing.publish_frame(wh, spark.createDataFrame([(1.0, "a")], "id double, note string"), "t", clock=_clock)
+    swapped = spark.createDataFrame([("b", 2.0)], "note string, id double")
+    with pytest.raises(PublishError, match="position"):
+        publishing.publish_frame(wh, swapped, "t", clock=_clock)
+    assert _state(wh, "t") == (1, 1, 1)
