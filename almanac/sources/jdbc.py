@@ -41,6 +41,16 @@ def read_relation(
     return reader.load()
 
 
+def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The result of a query run by the remote database, as a DataFrame. Limits and
+    filters written into ``sql`` run remotely; Spark does not push a ``limit`` applied
+    afterwards into a JDBC read."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def extract_day(
     spark: SparkSession,
     url: str,

@@ -51,7 +51,8 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.database = checked_identifier(database or f"almanac_{uuid.uuid4().hex[:12]}")
         if create:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+            location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
