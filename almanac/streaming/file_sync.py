@@ -37,7 +37,9 @@ def missing_rows(rows: DataFrame, existing: DataFrame | None, key: list[str]) ->
     if existing is None:
         return rows
     present = existing.select(*key).join(rows.select(*key).distinct(), key, "left_semi").distinct()
-    return rows.join(present, key, "left_anti")
+    # A join on key names moves the keys first; keep the rows' own column order, which
+    # positional inserts rely on.
+    return rows.join(present, key, "left_anti").select(*rows.columns)
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

@@ -44,23 +44,26 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
     warehouse = warehouse.in_session(batch.sparkSession)
     uploads = staged_csv.checked_uploads(batch).cache()
     try:
-        warehouse.create_with_ddl_if_absent(FAILURES_TABLE, FAILURES_DDL)
         failed = staged_csv.failed_uploads(uploads).select("object_key", "staged_at", "target_table")
-        warehouse.append_positional(
-            missing_rows(failed, warehouse.read(FAILURES_TABLE), ["object_key", "staged_at", "target_table"]),
-            FAILURES_TABLE,
-        )
+        if warehouse.exists(FAILURES_TABLE):
+            failed = missing_rows(failed, warehouse.read(FAILURES_TABLE), ["object_key", "staged_at", "target_table"])
+        else:
+            warehouse.create_with_ddl_if_absent(FAILURES_TABLE, FAILURES_DDL)
+        warehouse.append_positional(failed, FAILURES_TABLE)
         loaded = staged_csv.loaded_records(uploads)
         targets = sorted(r[0] for r in loaded.select("target_table").distinct().collect())
 
         def load_target(target: str) -> None:
-            rows = loaded.where(F.col("target_table") == F.lit(target))
-            warehouse.create_with_ddl_if_absent(target, PERMANENT_DDL)
-            # Materialise what the table lacks before writing, so a replayed batch or a
-            # repeated upload neither appends, replaces the latest table nor logs again.
-            fresh = missing_rows(rows, warehouse.read(target), ROW_KEY).select(*PERMANENT_COLUMNS).checkpoint()
-            if fresh.isEmpty():
-                return
+            rows = loaded.where(F.col("target_table") == F.lit(target)).select(*PERMANENT_COLUMNS)
+            if warehouse.exists(target):
+                # Materialise what the table lacks before writing, so a replayed batch or
+                # a repeated upload neither appends, replaces the latest table nor logs.
+                fresh = missing_rows(rows, warehouse.read(target), ROW_KEY).checkpoint()
+                if fresh.isEmpty():
+                    return
+            else:
+                warehouse.create_with_ddl_if_absent(target, PERMANENT_DDL)
+                fresh = rows
             latest = staged_csv.latest_uploads(fresh).select(*staged_csv.STAGED_COLUMNS)
             warehouse.replace(latest, f"{target}_latest")
             warehouse.append_positional(fresh, target)
