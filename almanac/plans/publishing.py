@@ -16,7 +16,7 @@ from almanac.operators.profiling import Profile
 from almanac.plans import profiles
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
 from almanac.session import read_table
-from almanac.warehouse import LOAD_LOG_DDL, Warehouse, for_each_table, load_log_entry
+from almanac.warehouse import LOAD_LOG_DDL, Warehouse, for_each_table, load_log_entry, stage_partitioned
 
 # Parameters of the checked example runs.
 EXTRACT_DAY = "20240403"
@@ -47,6 +47,8 @@ def replace_latest_tables(warehouse: Warehouse, batches: DataFrame) -> DataFrame
     last = batches.groupBy("target_table").agg(F.max("batch_id").alias("batch_id"))
     latest_rows = batches.join(last, ["target_table", "batch_id"], "left_semi")
     targets = _targets(batches)
+    if len(targets) > 1:
+        latest_rows = stage_partitioned(latest_rows, "target_table", "latest-stage")
 
     def replace(target: str) -> None:
         rows = latest_rows.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
@@ -102,10 +104,11 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
     columns = ("batch_id", "row_no", *BATCH_FRAME)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batches.select(*columns).schema.fields)
     targets = _targets(batches)
+    source = stage_partitioned(batches, "target_table", "append-stage") if len(targets) > 1 else batches
 
     def append(target: str) -> None:
         warehouse.create_with_ddl_if_absent(target, ddl)
-        rows = batches.where(F.col("target_table") == F.lit(target)).select(*columns)
+        rows = source.where(F.col("target_table") == F.lit(target)).select(*columns)
         warehouse.append_positional(rows, target)
 
     for_each_table(append, targets)

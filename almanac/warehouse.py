@@ -37,6 +37,16 @@ def for_each_table(write: Callable[[str], object], tables: Iterable[str], parall
         return list(pool.map(write, names))
 
 
+def stage_partitioned(df: DataFrame, column: str, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new folder in the shared work folder, partitioned by
+    ``column``, and read it back with its own schema. Later reads of one value of
+    ``column`` prune to that value's partition, so writing several tables from one
+    input scans the input once instead of once per table."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def checked_identifier(name: str) -> str:
     if not _IDENTIFIER.match(name or ""):
         raise ValueError(f"not a plain table name: {name!r}")
