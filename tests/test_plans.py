@@ -66,3 +66,15 @@ def test_day_scan_prunes_partitions_of_a_partitioned_table(spark):
         assert day.count() == expected
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+
+
+def test_uploads_are_split_once_after_deduplication(spark):
+    import re
+
+    from almanac.sources import staged_csv
+
+    uploads = staged_csv.checked_uploads(read_table(spark, tables_dir("sf0.01"), "staged_objects"))
+    plan = _formatted(staged_csv.rejected_records(uploads))
+    evaluations = re.findall(r"^\(\d+\) ArrowEvalPython", plan, flags=re.M)
+    assert len(evaluations) == 1
+    assert plan.index("Exchange") < plan.index("ArrowEvalPython")
