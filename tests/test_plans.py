@@ -77,4 +77,8 @@ def test_uploads_are_split_once_after_deduplication(spark):
     plan = _formatted(staged_csv.rejected_records(uploads))
     evaluations = re.findall(r"^\(\d+\) ArrowEvalPython", plan, flags=re.M)
     assert len(evaluations) == 1
-    assert plan.index("Exchange") < plan.index("ArrowEvalPython")
+    # Nodes are numbered from the leaves up: the split comes after the shuffle that
+    # removes repeated uploads.
+    exchange = int(re.search(r"^\((\d+)\) Exchange", plan, flags=re.M).group(1))
+    split = int(re.search(r"^\((\d+)\) ArrowEvalPython", plan, flags=re.M).group(1))
+    assert exchange < split
