@@ -48,9 +48,12 @@ def utc_instant(iso_text: Column) -> Column:
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """All input columns plus ``is_document`` and the parsed struct ``programme``."""
-    env = _envelope(F.col(body))
-    parsed = docs.withColumn("_env", env)
+    """All input columns plus ``is_document`` and the parsed struct ``programme``.
+
+    The envelope comes out of a one-element generator: filters on it then cannot be
+    pushed back onto the raw body, where each condition would parse the body again
+    (``from_json`` runs without code generation, so repeated calls are not shared)."""
+    parsed = docs.select(*docs.columns, F.explode(F.array(_envelope(F.col(body)))).alias("_env"))
     ok = is_programme_document(F.col("_env"))
     programme = F.when(ok, F.from_json(F.col("_env.programme"), PROGRAMME_SCHEMA, {"mode": "PERMISSIVE"}))
     return parsed.select(*docs.columns, ok.alias("is_document"), programme.alias("programme"))

@@ -82,3 +82,13 @@ def test_uploads_are_split_once_after_deduplication(spark):
     exchange = int(re.search(r"^\((\d+)\) Exchange", plan, flags=re.M).group(1))
     split = int(re.search(r"^\((\d+)\) ArrowEvalPython", plan, flags=re.M).group(1))
     assert exchange < split
+
+
+def test_documents_are_parsed_once_each_step(spark):
+    from almanac.sources import programme_docs
+
+    docs = read_table(spark, tables_dir("sf0.01"), "programme_docs")
+    plan = _formatted(programme_docs.flat_documents(docs))
+    # One parse of the envelope, one of the programme object.
+    assert plan.count("from_json(StructField(programme,StringType") == 1
+    assert plan.count("from_json(") == 2
