@@ -23,6 +23,7 @@ from almanac.streaming.file_sync import missing_rows
 from almanac.streaming.sources import read_stream
 
 from almanac.sources import staged_csv
+from almanac.sources.staged_csv import FAILURES_DDL, FAILURES_TABLE
 from almanac.warehouse import Warehouse, for_each_table
 
 PERMANENT_DDL = (
@@ -30,8 +31,6 @@ PERMANENT_DDL = (
     "destination STRING, minutes DECIMAL(18,4), run_day DATE, note STRING"
 )
 PERMANENT_COLUMNS = [c.split()[0] for c in PERMANENT_DDL.split(", ")]
-FAILURES_TABLE = "staged_upload_failures"
-FAILURES_DDL = "object_key STRING, staged_at TIMESTAMP_NTZ, target_table STRING"
 ROW_KEY = ["object_key", "staged_at", "record_no"]
 DEFAULT_USER = "svc_stage_loader"
 
