@@ -214,6 +214,51 @@ def weekly_extract_requests(run_args: DataFrame, label: str = WEEKLY_LABEL) -> D
     )
 
 
+def _compact_key(column: str):
+    return dates.day_key(dates.parse_compact_date(F.col(column)))
+
+
+def all_request_dates(run_args: DataFrame, weekly_label: str = WEEKLY_LABEL) -> DataFrame:
+    """Every date an extract request asks for, parsed or not: run_id, job_name,
+    destination, date_name and dt (null when the argument does not parse)."""
+    daily = F.array(
+        F.struct(F.lit("run_date").alias("date_name"), _compact_key("run_date").alias("dt")),
+        F.struct(F.lit("previous_run_date").alias("date_name"), _compact_key("previous_run_date").alias("dt")),
+    )
+    weekly = F.array(
+        F.struct(
+            F.lit(weekly_label).alias("date_name"),
+            dates.day_key(dates.previous_monday(dates.parse_compact_date(F.col("run_date")))).alias("dt"),
+        )
+    )
+    asked = F.when(F.col("job_name") == F.lit("daily_extract"), daily).when(
+        F.col("job_name") == F.lit("weekly_extract"), weekly
+    )
+    return run_args.select("run_id", "job_name", "destination", F.inline(asked))
+
+
+def request_gaps(run_args: DataFrame, source: DataFrame) -> DataFrame:
+    """Requested extract dates that give no row, with the reason: ``unparsed_date``
+    when the argument is not a date, ``no_visits`` when visits hold no row of that day
+    and destination. Visits are reduced to the distinct requested (day, destination)
+    pairs they hold, via a semi-join against the small request table."""
+    asked = all_request_dates(run_args)
+    pairs = asked.where(F.col("dt").isNotNull()).select("dt", "destination").distinct()
+    present = source.join(pairs, ["dt", "destination"], "left_semi").select("dt", "destination").distinct()
+    unparsed = asked.where(F.col("dt").isNull()).withColumn("reason", F.lit("unparsed_date"))
+    empty = (
+        asked.where(F.col("dt").isNotNull())
+        .join(present, ["dt", "destination"], "left_anti")
+        .withColumn("reason", F.lit("no_visits"))
+    )
+    columns = ["run_id", "job_name", "date_name", "dt", "destination", "reason"]
+    return unparsed.select(*columns).unionByName(empty.select(*columns))
+
+
+def extract_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_gaps(read_table(spark, tables_dir, "run_args"), visits(spark, tables_dir))
+
+
 def backfill(spark: SparkSession, requests: DataFrame, source: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Append every request's rows to ``table`` in one write; return the rows."""
     rows = _requested_day_rows(requests, source)
@@ -302,3 +347,21 @@ LOWEST_VISIT_PER_DAY_SQL = """
 SELECT dt, min(visit_id) AS visit_id, 'run_date' AS date_name FROM visits
 WHERE destination = 'PS_PLAYER' GROUP BY dt
 """
+REQUEST_GAPS_SQL = _REQUEST_DAYS_SQL + """
+, asked AS (
+  SELECT run_id, job_name, destination, 'run_date' AS date_name, strftime(run_day, '%Y%m%d') AS dt
+  FROM days WHERE job_name = 'daily_extract'
+  UNION ALL
+  SELECT run_id, job_name, destination, 'previous_run_date', strftime(previous_day, '%Y%m%d')
+  FROM days WHERE job_name = 'daily_extract'
+  UNION ALL
+  SELECT run_id, job_name, destination, 'from_R',
+         strftime((run_day - 7) - CAST(dayofweek(run_day - 7) AS INTEGER) + 1, '%Y%m%d')
+  FROM days WHERE job_name = 'weekly_extract'
+)
+SELECT run_id, job_name, date_name, dt, destination,
+       CASE WHEN dt IS NULL THEN 'unparsed_date' ELSE 'no_visits' END AS reason
+FROM asked a
+WHERE dt IS NULL
+   OR NOT EXISTS (SELECT 1 FROM visits v WHERE v.dt = a.dt AND v.destination = a.destination)
+"""
