@@ -7,6 +7,7 @@ eight frame columns and it goes to the table named in ``target_table``.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +48,15 @@ def replace_latest_tables(warehouse: Warehouse, batches: DataFrame) -> DataFrame
     last = batches.groupBy("target_table").agg(F.max("batch_id").alias("batch_id"))
     latest_rows = batches.join(last, ["target_table", "batch_id"], "left_semi")
     targets = _targets(batches)
-    if len(targets) > 1:
-        latest_rows = stage_partitioned(latest_rows, "target_table", "latest-stage")
+    stage = stage_partitioned(latest_rows, "target_table", "latest-stage") if len(targets) > 1 else nullcontext(latest_rows)
 
-    def replace(target: str) -> None:
-        rows = latest_rows.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
-        warehouse.replace(rows, f"{target}_latest")
+    with stage as staged:
 
-    for_each_table(replace, targets)
+        def replace(target: str) -> None:
+            rows = staged.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
+            warehouse.replace(rows, f"{target}_latest")
+
+        for_each_table(replace, targets)
     return _union_tables(warehouse, [(t, f"{t}_latest") for t in targets])
 
 
@@ -104,14 +106,16 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
     columns = ("batch_id", "row_no", *BATCH_FRAME)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batches.select(*columns).schema.fields)
     targets = _targets(batches)
-    source = stage_partitioned(batches, "target_table", "append-stage") if len(targets) > 1 else batches
+    stage = stage_partitioned(batches, "target_table", "append-stage") if len(targets) > 1 else nullcontext(batches)
+
+    with stage as source:
 
-    def append(target: str) -> None:
-        warehouse.create_with_ddl_if_absent(target, ddl)
-        rows = source.where(F.col("target_table") == F.lit(target)).select(*columns)
-        warehouse.append_positional(rows, target)
+        def append(target: str) -> None:
+            warehouse.create_with_ddl_if_absent(target, ddl)
+            rows = source.where(F.col("target_table") == F.lit(target)).select(*columns)
+            warehouse.append_positional(rows, target)
 
-    for_each_table(append, targets)
+        for_each_table(append, targets)
     return _union_tables(warehouse, [(t, t) for t in targets])
 
 

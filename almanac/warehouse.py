@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,27 @@ def for_each_table(write: Callable[[str], object], tables: Iterable[str], parall
         return list(pool.map(write, names))
 
 
-def stage_partitioned(df: DataFrame, column: str, label: str = "stage") -> DataFrame:
+@contextmanager
+def stage_partitioned(df: DataFrame, column: str, label: str = "stage") -> Iterator[DataFrame]:
     """Write ``df`` once to a new folder in the shared work folder, partitioned by
-    ``column``, and read it back with its own schema. Later reads of one value of
-    ``column`` prune to that value's partition, so writing several tables from one
-    input scans the input once instead of once per table."""
-    folder = new_run_dir(df.sparkSession, label)
+    ``column``, and yield it read back with its own schema. Later reads of one value
+    of ``column`` prune to that value's partition, so writing several tables from one
+    input scans the input once instead of once per table. The folder, made here, is
+    removed when the block ends; nothing read from it may outlive the block."""
+    spark = df.sparkSession
+    folder = new_run_dir(spark, label)
     df.write.partitionBy(column).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder this library made in the same run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checked_identifier(name: str) -> str:
