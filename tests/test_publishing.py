@@ -181,3 +181,20 @@ def test_reordered_columns_are_refused_before_writing(spark):
     with pytest.raises(PublishError, match="position"):
         publishing.publish_frame(wh, swapped, "t", clock=_clock)
     assert _state(wh, "t") == (1, 1, 1)
+
+
+def test_restartable_publish_converges(spark):
+    wh = Warehouse.fresh(spark, "restart-test")
+    frame = spark.createDataFrame([(1.0, "a"), (2.0, "NA"), (3.0, "c")], "id double, note string")
+    # A load that stopped after its permanent append, before its log row.
+    typed = publishing.replace_latest_step(wh, frame, "loads", 400)
+    publishing.append_permanent_step(wh, "loads", typed, "load-1")
+    for _ in range(2):
+        publishing.restartable_publish(wh, frame, "loads", "load-1", clock=_clock)
+    state = publishing.load_state(wh, "loads").collect()
+    assert [(r.load_id, r.latest_rows, r.permanent_rows, r.log_rows, r.consistent) for r in state] == [
+        ("load-1", 3, 3, 1, True)
+    ]
+    publishing.restartable_publish(wh, frame, "loads", "load-2", clock=_clock)
+    state = {r.load_id: (r.permanent_rows, r.log_rows) for r in publishing.load_state(wh, "loads").collect()}
+    assert state == {"load-1": (3, 1), "load-2": (3, 1)}
