@@ -169,7 +169,7 @@ def weekly_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _requested_day_rows(requests: DataFrame, source: DataFrame) -> DataFrame:
+def requested_day_rows(requests: DataFrame, source: DataFrame) -> DataFrame:
     """Join (run_id, dt, destination, date_name) requests to the lowest visit id of
     each requested (dt, destination). Visits are first semi-joined to the distinct
     requested pairs, so only those days are reduced; the reduction is a partial
@@ -261,7 +261,7 @@ def extract_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill(spark: SparkSession, requests: DataFrame, source: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Append every request's rows to ``table`` in one write; return the rows."""
-    rows = _requested_day_rows(requests, source)
+    rows = requested_day_rows(requests, source)
     ddl = "run_id BIGINT, " + EXTRACT_TABLE_DDL
     warehouse.create_with_ddl_if_absent(table, ddl)
     warehouse.append_positional(rows, table)

@@ -44,7 +44,7 @@ def test_profile_reads_once_without_python(spark):
 def test_backfill_broadcasts_the_requests(spark):
     d = tables_dir("sf0.01")
     requests = extracts.daily_extract_requests(read_table(spark, d, "run_args"))
-    rows = extracts._requested_day_rows(requests, read_table(spark, d, "visits"))
+    rows = extracts.requested_day_rows(requests, read_table(spark, d, "visits"))
     plan = _formatted(rows)
     assert "BroadcastHashJoin LeftSemi" in plan
     assert "ReadSchema: struct<dt:string,visit_id:bigint,destination:string>" in plan
