@@ -113,3 +113,21 @@ def test_week_laws_over_seven_years(spark):
 
 def test_shift_date(spark):
     assert _one(spark, lambda c: dates.shift_date(c, weeks=-1, days=1), D(2024, 4, 17), "date") == D(2024, 4, 11)
+
+
+def test_valid_requests_hold_back_bad_arguments(spark):
+    from almanac.plans.calendar import argument_problems, valid_requests
+
+    ddl = "run_id bigint, job_name string, run_date string, run_date_iso string, previous_run_date string"
+    rows = [
+        (1, "daily_extract", "20240417", "2024-04-17", "20240416"),
+        (2, "daily_extract", "20240417", "2024-04-17", None),
+        (3, "weekly_extract", "20240417", "2024-4-17", None),
+        (4, "weekly_extract", " 20240417", "2024-04-17", None),
+        (5, "daily_extract", "20240417", "", "20240416"),
+    ]
+    args = spark.createDataFrame(rows, ddl)
+    assert sorted(r.run_id for r in valid_requests(args).collect()) == [1, 3]
+    assert sorted((r.run_id, r.argument) for r in argument_problems(args).collect()) == [
+        (2, "previous_run_date"), (4, "run_date"), (5, "run_date_iso"),
+    ]
