@@ -17,7 +17,14 @@ from almanac.operators.profiling import Profile
 from almanac.plans import profiles
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
 from almanac.session import read_table
-from almanac.warehouse import LOAD_LOG_DDL, Warehouse, for_each_table, load_log_entry, stage_partitioned
+from almanac.warehouse import (
+    LOAD_LOG_DDL,
+    STAGE_FROM_TARGETS,
+    Warehouse,
+    for_each_table,
+    load_log_entry,
+    stage_partitioned,
+)
 
 # Parameters of the checked example runs.
 EXTRACT_DAY = "20240403"
@@ -106,7 +113,8 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
     columns = ("batch_id", "row_no", *BATCH_FRAME)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batches.select(*columns).schema.fields)
     targets = _targets(batches)
-    stage = stage_partitioned(batches, "target_table", "append-stage") if len(targets) > 1 else nullcontext(batches)
+    many = len(targets) >= STAGE_FROM_TARGETS
+    stage = stage_partitioned(batches, "target_table", "append-stage") if many else nullcontext(batches)
 
     with stage as source:
 

@@ -38,6 +38,11 @@ def for_each_table(write: Callable[[str], object], tables: Iterable[str], parall
         return list(pool.map(write, names))
 
 
+# Staging most of an input costs one write and one read of it; filtering it once per
+# target costs one scan per target, so staging pays from this many targets on.
+STAGE_FROM_TARGETS = 3
+
+
 @contextmanager
 def stage_partitioned(df: DataFrame, column: str, label: str = "stage") -> Iterator[DataFrame]:
     """Write ``df`` once to a new folder in the shared work folder, partitioned by
