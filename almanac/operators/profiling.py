@@ -77,10 +77,12 @@ def column_kind(dtype: T.DataType) -> str:
 
 
 def quoted(name: str) -> Column:
+    """A column reference that is safe for any column name."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
 def is_floating(dtype: T.DataType) -> bool:
+    """Whether a type is a floating-point type."""
     return isinstance(dtype, (T.FloatType, T.DoubleType))
 
 
@@ -233,14 +235,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def profile_has_nulls(df: DataFrame) -> DataFrame:
+    """Per column: whether any value is missing."""
     return Profile(df).rows().select("column_name", "has_nulls")
 
 
 def profile_whole_numbers(df: DataFrame) -> DataFrame:
+    """Per column: whether every present value is a whole number."""
     return Profile(df).rows().select("column_name", "all_whole")
 
 
 def infer_warehouse_types(df: DataFrame, text_width: int = DEFAULT_TEXT_WIDTH) -> DataFrame:
+    """Per column: the inferred warehouse type."""
     return Profile(df, text_width=text_width).rows().select("column_name", "sql_type")
 
 
@@ -321,6 +326,7 @@ def spark_type_for(sql_type: str) -> str:
 
 
 def spark_ddl(columns: Sequence[tuple[str, str]]) -> str:
+    """Spark column DDL for (name, warehouse type) pairs."""
     return ", ".join(f"`{name}` {spark_type_for(t)}" for name, t in columns)
 
 
@@ -330,4 +336,5 @@ def type_fits(permanent: str, batch: str) -> bool:
 
 
 def type_fits_column(permanent: Column, batch: Column) -> Column:
+    """``type_fits`` as a Column expression."""
     return (permanent == batch) | ((batch == F.lit("INT")) & permanent.isin("BIGINT", DECIMAL_SQL))

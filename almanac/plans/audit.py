@@ -42,6 +42,7 @@ def audit_load_log(log: DataFrame) -> DataFrame:
 
 
 def load_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the load log table in ``tables_dir``."""
     return audit_load_log(read_table(spark, tables_dir, "load_log"))
 
 

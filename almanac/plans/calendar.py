@@ -43,26 +43,31 @@ def shifted_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_week_floors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and the Sunday on or before it."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select("run_id", d, dates.week_floor(d).alias("week_start"))
 
 
 def run_week_ceilings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and the first Sunday strictly after it."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select("run_id", d, dates.week_ceiling(d).alias("week_end"))
 
 
 def run_week_mondays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and the reporting Monday of its week."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select("run_id", d, dates.week_monday(d).alias("monday"))
 
 
 def run_previous_mondays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and the reporting Monday of the week before."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select("run_id", d, dates.previous_monday(d).alias("last_monday"))
 
 
 def run_previous_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and the previous reporting week's first and last day."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select(
         "run_id", d, dates.previous_week_start(d).alias("week_start"), dates.previous_week_end(d).alias("week_end")
@@ -70,6 +75,7 @@ def run_previous_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_day_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_day and its eight-character day key."""
     d = F.col("run_day")
     return _run_days(spark, tables_dir).select("run_id", d, dates.day_key(d).alias("key"))
 
@@ -95,6 +101,7 @@ def request_calendar(run_args: DataFrame) -> DataFrame:
 
 
 def run_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting calendar of every scheduler request."""
     return request_calendar(read_table(spark, tables_dir, "run_args"))
 
 
@@ -126,6 +133,7 @@ def valid_requests(run_args: DataFrame) -> DataFrame:
 
 
 def run_args_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per scheduler request argument that does not parse."""
     return argument_problems(read_table(spark, tables_dir, "run_args"))
 
 

@@ -13,18 +13,22 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def programme_doc_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat row per fetched programme document."""
     return programme_docs.flat_documents(_docs(spark, tables_dir))
 
 
 def programme_doc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched bodies that are not programme documents."""
     return programme_docs.document_rejects(_docs(spark, tables_dir))
 
 
 def programme_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per link of every programme document."""
     return programme_docs.programme_links(_docs(spark, tables_dir))
 
 
 def programme_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per category of every programme document."""
     return programme_docs.programme_categories(_docs(spark, tables_dir))
 
 

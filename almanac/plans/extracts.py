@@ -33,6 +33,7 @@ LIMIT_N = 10
 
 
 def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits table of ``tables_dir``."""
     return read_table(spark, tables_dir, "visits")
 
 
@@ -42,10 +43,12 @@ def day_partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_destination_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits of one destination on one day."""
     return extract.filter_destination_day(visits(spark, tables_dir), DESTINATION, RUN_DATE)
 
 
 def project_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dt, visit_id and the label of every visit."""
     return extract.project_labelled(visits(spark, tables_dir), ("dt", "visit_id"), "run_date")
 
 
@@ -60,10 +63,12 @@ def union_labelled_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_row_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first visit of every day by visit id, then event key."""
     return extract.first_row_per_day(visits(spark, tables_dir))
 
 
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten visits with the smallest event keys."""
     return extract.limit_rows(visits(spark, tables_dir), LIMIT_N)
 
 
@@ -119,6 +124,7 @@ def daily_extract_job(
 
 
 def daily_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily extract of one destination for a run date and its previous run date."""
     wh = Warehouse.fresh(spark, "daily-extract")
     return daily_extract_job(spark, visits(spark, tables_dir), wh, DESTINATION, RUN_DATE, PREVIOUS_RUN_DATE)
 
@@ -163,6 +169,7 @@ def weekly_extract_rows(source: DataFrame, destination: str, as_of: dt.date, lab
 
 
 def weekly_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly extract for an as-of date: the previous reporting week's Monday."""
     wh = Warehouse.fresh(spark, "weekly-extract")
     return weekly_extract_job(
         spark, visits(spark, tables_dir), wh, DESTINATION, RUN_DATE, RUN_DATE_ISO, dt.date(2024, 4, 17)
@@ -201,6 +208,7 @@ def daily_extract_requests(run_args: DataFrame) -> DataFrame:
 
 
 def weekly_extract_requests(run_args: DataFrame, label: str = WEEKLY_LABEL) -> DataFrame:
+    """(run_id, destination, dt, date_name) of every weekly request whose date parses."""
     as_of = dates.parse_compact_date(F.col("run_date"))
     return (
         run_args.where(F.col("job_name") == F.lit("weekly_extract"))
@@ -256,6 +264,7 @@ def request_gaps(run_args: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def extract_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested extract dates that give no row, with the reason."""
     return request_gaps(read_table(spark, tables_dir, "run_args"), visits(spark, tables_dir))
 
 
@@ -269,12 +278,14 @@ def backfill(spark: SparkSession, requests: DataFrame, source: DataFrame, wareho
 
 
 def daily_extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily extract of every daily scheduler request, in one write."""
     requests = daily_extract_requests(read_table(spark, tables_dir, "run_args"))
     wh = Warehouse.fresh(spark, "daily-backfill")
     return backfill(spark, requests, visits(spark, tables_dir), wh, "daily_extract_rows")
 
 
 def weekly_extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly extract of every weekly scheduler request, in one write."""
     requests = weekly_extract_requests(read_table(spark, tables_dir, "run_args"))
     wh = Warehouse.fresh(spark, "weekly-backfill")
     return backfill(spark, requests, visits(spark, tables_dir), wh, "weekly_extract_rows")

@@ -25,26 +25,32 @@ def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_has_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visits column: whether any value is missing."""
     return profiling.profile_has_nulls(_visits(spark, tables_dir))
 
 
 def visits_whole_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visits column: whether every present value is a whole number."""
     return profiling.profile_whole_numbers(_visits(spark, tables_dir))
 
 
 def visits_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of every visits column, from one scan."""
     return profiling.profile_columns(_visits(spark, tables_dir))
 
 
 def visits_warehouse_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse type inferred for every visits column."""
     return profiling.infer_warehouse_types(_visits(spark, tables_dir))
 
 
 def visits_table_definition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column-definition text of a table holding visits."""
     return profiling.table_definition(_visits(spark, tables_dir))
 
 
 def visits_without_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """visits with text ``NA`` and empty strings made null."""
     return profiling.normalise_null_tokens(_visits(spark, tables_dir))
 
 
@@ -54,6 +60,7 @@ def visits_conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_profile(batches: DataFrame) -> profiling.Profile:
+    """A profile of every batch's frame, grouped by target and batch."""
     return profiling.Profile(batches, BATCH_FRAME, by=("target_table", "batch_id"))
 
 
@@ -64,6 +71,7 @@ def batch_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_table_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column-definition text of every publish batch."""
     wide = batch_profile(read_table(spark, tables_dir, "publish_batches")).wide()
     return wide.select("batch_id", "target_table", "definition")
 
@@ -90,6 +98,7 @@ def schema_drift(batch_types: DataFrame) -> DataFrame:
 
 
 def batch_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch columns whose type differs from the target's first batch."""
     rows = batch_profile(read_table(spark, tables_dir, "publish_batches")).rows()
     return schema_drift(rows.select("target_table", "batch_id", "column_name", "sql_type"))
 
@@ -153,6 +162,7 @@ VISITS_COLUMNS = (
 
 
 def visits_column_sql(position: int, name: str, source_type: str, width: int = 400, source: str = "visits") -> str:
+    """SQL profiling one visits column (used by the SQL statements of results)."""
     if source_type == "double":
         missing = f"({name} IS NULL OR isnan({name}))"
         whole = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN NOT isinf({name}) AND {name} = floor({name}) END), true)"

@@ -77,6 +77,7 @@ def _union_tables(warehouse: Warehouse, tables: list[tuple[str, str]]) -> DataFr
 
 
 def table_replace_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's latest table after all batches are written to it."""
     return replace_latest_tables(Warehouse.fresh(spark, "replace-latest"), _batches(spark, tables_dir))
 
 
@@ -103,6 +104,7 @@ def create_permanent_tables(warehouse: Warehouse, batches: DataFrame) -> DataFra
 
 
 def table_create_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's permanent table definition, created from its first batch."""
     return create_permanent_tables(Warehouse.fresh(spark, "create-tables"), _batches(spark, tables_dir))
 
 
@@ -128,6 +130,7 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
 
 
 def table_append_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's permanent table after every batch is appended by position."""
     return append_batches_positionally(Warehouse.fresh(spark, "append-tables"), _batches(spark, tables_dir))
 
 
@@ -143,6 +146,7 @@ def append_to_load_log(warehouse: Warehouse, log_table: str, history: DataFrame
 
 
 def load_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load log after one finished load is appended to it."""
     wh = Warehouse.fresh(spark, "load-log")
     history = read_table(spark, tables_dir, "load_log")
     entry = load_log_entry(spark, LOG_JOB, LOG_USER, LOG_STARTED, LOG_FINISHED, dt.date(2024, 5, 6))

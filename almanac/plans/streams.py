@@ -18,6 +18,7 @@ def _path(tables_dir: str, name: str) -> str:
 
 
 def staged_file_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged uploads copied to a new append-only dataset by a stream."""
     run = new_run_dir(spark, "file-sync")
     schema = read_table(spark, tables_dir, "staged_objects").schema
     file_sync.sync_uploads(spark, _path(tables_dir, "staged_objects"), schema, f"{run}/uploads", f"{run}/checkpoint")
@@ -25,6 +26,7 @@ def staged_file_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_extract_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily extract table kept current by a stream over visits."""
     run = new_run_dir(spark, "extract-stream")
     wh = Warehouse(spark, f"{run}/warehouse")
     schema = read_table(spark, tables_dir, "visits").schema
@@ -35,6 +37,7 @@ def daily_extract_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permanent tables filled by a stream of staged uploads."""
     run = new_run_dir(spark, "staged-publish")
     wh = Warehouse(spark, f"{run}/warehouse")
     schema = read_table(spark, tables_dir, "staged_objects").schema

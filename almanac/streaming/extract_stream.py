@@ -20,6 +20,7 @@ from almanac.warehouse import Warehouse
 
 
 def lowest_visit_by_day(stream: DataFrame, destination: str, label: str) -> DataFrame:
+    """Per day, the destination's lowest visit id, labelled."""
     return (
         stream.where(F.col("destination") == F.lit(destination))
         .groupBy("dt")
@@ -39,6 +40,7 @@ def keep_extract_current(
     label: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the extract stream until the input available now is processed."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     per_day = lowest_visit_by_day(stream, destination, label)
 

@@ -43,6 +43,7 @@ def missing_rows(rows: DataFrame, existing: DataFrame | None, key: list[str]) ->
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet dataset, or None when it does not exist yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:

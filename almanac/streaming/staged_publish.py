@@ -90,6 +90,7 @@ def publish_staged_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the upload stream until the input available now is loaded."""
     uploads = read_stream(spark, source, schema, max_files_per_trigger).select(*staged_csv.UPLOAD_KEY, "body")
 
     def load(batch: DataFrame, batch_id: int) -> None:

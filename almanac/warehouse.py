@@ -67,6 +67,7 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def checked_identifier(name: str) -> str:
+    """A plain table or database name, lower-cased; anything else is refused."""
     if not _IDENTIFIER.match(name or ""):
         raise ValueError(f"not a plain table name: {name!r}")
     return name.lower()
