@@ -29,6 +29,7 @@ JOBS = {
     "batch_table_definitions": profiles.batch_table_definitions,
     "batch_schema_drift": profiles.batch_schema_drift,
     "publish_table": publishing.publish_table,
+    "publish_rejections": publishing.publish_rejections,
     "extract_and_publish": publishing.extract_and_publish,
     "daily_publish_backfill": publishing.daily_publish_backfill,
     "programme_doc_scan": documents.programme_doc_scan,

@@ -159,6 +159,14 @@ def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish_batches(wh, _batches(spark, tables_dir), BATCH_FRAME, "target_table", "batch_id")
 
 
+def publish_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each rejected publish batch was held back, per column."""
+    batches = _batches(spark, tables_dir)
+    profile = Profile(batches, BATCH_FRAME, by=("target_table", "batch_id"))
+    plan = publishing.publication_plan(profile, "target_table", "batch_id")
+    return publishing.rejection_reasons(profile, plan, "target_table", "batch_id")
+
+
 def extract_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract one day of one destination and publish it as player_day."""
     wh = Warehouse.fresh(spark, "extract-publish")

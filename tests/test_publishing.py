@@ -198,3 +198,45 @@ def test_restartable_publish_converges(spark):
     publishing.restartable_publish(wh, frame, "loads", "load-2", clock=_clock)
     state = {r.load_id: (r.permanent_rows, r.log_rows) for r in publishing.load_state(wh, "loads").collect()}
     assert state == {"load-1": (3, 1), "load-2": (3, 1)}
+
+
+def _reasons_model(batches: pd.DataFrame) -> set:
+    """Rejection reasons from the sequential publisher: per rejected batch and column."""
+    out = set()
+    numbers = ("visit_id", "minutes", "share", "event_count")
+    for target, rows in batches.groupby("target_table"):
+        permanent = None
+        for batch_id, batch in sorted(rows.groupby("batch_id"), key=lambda kv: kv[0]):
+            found, types = [], []
+            for c in BATCH_FRAME:
+                values = batch[c].tolist()
+                if c in numbers:
+                    t, infinite = _python_type([None if pd.isna(v) else float(v) for v in values])
+                    if infinite:
+                        found.append((c, "infinity", t))
+                elif c == "run_day":
+                    t = "DATE"
+                else:
+                    t = "VARCHAR(400)"
+                    if any(isinstance(v, str) and len(v.encode("utf-8")) > 400 for v in values):
+                        found.append((c, "too_long", t))
+                types.append(t)
+            if permanent is not None:
+                for c, p, t in zip(BATCH_FRAME, permanent, types):
+                    if not publishing.profiling.type_fits(p, t):
+                        found.append((c, "type_change", t))
+            if found:
+                out |= {(target, batch_id, c, r, t) for c, r, t in found}
+            elif permanent is None:
+                permanent = types
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejection_reasons_match_sequential_model(spark, folder):
+    from almanac.plans.publishing import publish_rejections
+
+    d = tables_dir(folder)
+    got = {(r.target_table, r.batch_id, r.column_name, r.reason, r.batch_type) for r in publish_rejections(spark, d).collect()}
+    expected = _reasons_model(pd.read_parquet(f"{d}/publish_batches.parquet"))
+    assert got == expected and got
