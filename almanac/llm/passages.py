@@ -22,6 +22,8 @@ from almanac.session import read_table
 FACTOR_WORDS = 20
 #: Words of the groups that anchors are chosen from.
 ANCHOR_WORDS = 5
+#: Texts whose windows a Python worker hands on at once.
+TEXTS_AT_ONCE = 128
 _BASE = 0x9E3779B97F4A7C15
 _SUMMARY = "doc_id long, n_words long, whole binary, sha256 string, anchors array<long>"
 
@@ -87,11 +89,16 @@ def suspect_windows(suspects: DataFrame, width: int = FACTOR_WORDS) -> DataFrame
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"], strict=True):
-                hashes = word_hashes(text.encode().split())
-                start = np.flatnonzero(np.isin(window_anchors(word_groups(hashes), width).view(np.int64), anchors))
-                window = rolling(hashes, width)[start].view(np.int64)
-                yield pd.DataFrame({"window": window, "doc_id": doc_id, "start": start})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at : at + TEXTS_AT_ONCE]
+                starts, windows = [], []
+                for text, anchors in zip(part["text"], part["anchors"], strict=True):
+                    hashes = word_hashes(text.encode().split())
+                    own = window_anchors(word_groups(hashes), width).view(np.int64)
+                    starts.append(np.flatnonzero(np.isin(own, anchors)))
+                    windows.append(rolling(hashes, width)[starts[-1]].view(np.int64))
+                ids = np.repeat(part["doc_id"].to_numpy(), list(map(len, starts)))
+                yield pd.DataFrame({"window": np.concatenate(windows), "doc_id": ids, "start": np.concatenate(starts)})
 
     return suspects.mapInPandas(read, "window long, doc_id long, start int")
 
