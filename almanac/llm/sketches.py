@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 PARAGRAPH_WORDS = 24
 #: Two texts' digests are compared in groups of about this many.
 GROUP = 6
+GROUPS_AT_ONCE = 16
 #: Cells in each of a sketch's three tables, one size after the other until peeling ends.
 TABLE_CELLS = (4, 16, 64, 256)
 PEELINGS = 12
@@ -82,20 +83,28 @@ def peel(difference: Column, cells: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, once, end)
 
 
+def _by_group(a: Column, b: Column, size: int, bits: Callable[[Column], Column], use: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``use`` over groups of two sets' digests, dealt by some of their bits."""
+    groups = F.floor((F.size(a) + F.size(b)) / size).cast("int")
+
+    def in_group(total: Column, group: Column) -> Column:
+        part = lambda digests: F.filter(digests, lambda d: F.pmod(bits(d), groups + 1) == group)
+        return total + _with(F.struct(part(a).alias("a"), part(b).alias("b")), lambda g: use(g["a"], g["b"]))
+
+    return F.aggregate(F.sequence(F.lit(0), groups), F.lit(0), in_group)
+
+
 def differing(a: Column, b: Column) -> Column:
-    """How many digests only one of two sets holds. Sets are dealt into groups, so the work
-    for one group stays small however long the texts are."""
-    groups = F.floor((F.size(a) + F.size(b)) / GROUP).cast("int")
+    """How many digests only one of two sets holds. Sets are dealt into groups, and those of
+    long texts into groups of groups, so the work grows little faster than the texts."""
 
     def apart(x: Column, y: Column) -> Column:
         sizes = [F.array_size(peel(F.zip_with(sketch(x, n), sketch(y, n), _minus), n)) for n in TABLE_CELLS]
         return F.coalesce(*sizes, F.size(F.array_except(x, y)) + F.size(F.array_except(y, x)))
 
-    def in_group(group: Column) -> Column:
-        part = lambda digests: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 48), groups + 1) == group)
-        return _with(F.struct(part(a).alias("a"), part(b).alias("b")), lambda g: apart(g["a"], g["b"]))
-
-    return F.aggregate(F.sequence(F.lit(0), groups), F.lit(0), lambda total, group: total + in_group(group))
+    inner = lambda d: F.shiftrightunsigned(d, 8).bitwiseAND(F.lit(255))
+    outer = lambda d: F.shiftrightunsigned(d, 40)
+    return _by_group(a, b, GROUP * GROUPS_AT_ONCE, outer, lambda x, y: _by_group(x, y, GROUP, inner, apart))
 
 
 def likeness(a: Column, b: Column) -> Column:
