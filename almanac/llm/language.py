@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from almanac.llm.segmentation import Vocabulary, parts
 from almanac.llm.tokens import tokenizer_file
+from almanac.llm.worker_memory import kept
 from almanac.session import read_table
 
 UNDETERMINED = "und"
@@ -31,8 +32,6 @@ UNSEEN = 0.05
 CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 512
 
-_scores: dict[str, tuple[dict[str, int], list[np.ndarray]]] = {}
-
 
 @dataclass
 class LanguageModel:
@@ -58,10 +57,7 @@ class LanguageModel:
 
     def score_texts(self, texts: list[str]) -> np.ndarray:
         """Log probability of each whole text in each language."""
-        if _scores.keys() != {self.name}:
-            _scores.clear()
-            _scores[self.name] = ({}, [np.zeros((0, len(self.languages)))])
-        known, held = _scores[self.name]
+        known, held = kept(f"scores of {self.name}", lambda: ({}, [np.zeros((0, len(self.languages)))]))
         split = [text.lower().split() for text in texts]
         new = list(set().union(*split) - known.keys())
         table = np.concatenate([held[0], self.score_words(new)]) if new else held[0]

@@ -7,12 +7,12 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from almanac.llm.worker_memory import kept
+
 #: Words whose ids a Python worker keeps, at about 200 bytes each. Further words are
 #: encoded whenever they occur, so the ids never depend on this number.
 CACHED_WORDS = 700_000
 
-_encoders: dict[str, WordEncoder] = {}
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -32,9 +32,7 @@ class WordEncoder:
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
         """One encoder for each file and Python worker, kept between tasks."""
-        if path not in _encoders:
-            _encoders[path] = cls(path)
-        return _encoders[path]
+        return kept(f"words of {path}", lambda: cls(path))
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
