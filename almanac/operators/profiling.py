@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
-BIGINT_LIMIT = 9.2e18
+BIGINT_END = 2.0**63  # the first double above every 64-bit integer
 DECIMAL_SQL = "DECIMAL(18, 4)"
 DECIMAL_LIMIT = 1e14  # DECIMAL(18, 4) holds 14 digits before the point
 DEFAULT_TEXT_WIDTH = 400
@@ -123,11 +123,18 @@ def sql_type_for(kind: str, all_whole: Column, fits_int: Column, text_width: int
     )
 
 
+def out_of_range(column: Column) -> Column:
+    """Whether a profiled column holds a number that its inferred type can't."""
+    end = F.when(column["sql_type"] == "BIGINT", BIGINT_END).when(column["sql_type"] == DECIMAL_SQL, DECIMAL_LIMIT)
+    return F.coalesce(column["largest"] >= end, F.lit(False))
+
+
 class Profile:
     """Profile of ``columns`` of ``df``, optionally per group of ``by`` columns.
 
     ``where`` limits the statistics to matching rows; groups without matching rows
-    still appear, with zero rows and all-missing columns.
+    still appear, with zero rows and all-missing columns. ``keep_wide`` types 64-bit
+    integer columns BIGINT whatever their values.
     """
 
     def __init__(
@@ -137,7 +144,9 @@ class Profile:
         by: Sequence[str] = (),
         where: Column | None = None,
         text_width: int = DEFAULT_TEXT_WIDTH,
+        keep_wide: bool = False,
     ):
+        self.keep_wide = keep_wide
         fields = {f.name: f.dataType for f in df.schema.fields}
         names = list(columns) if columns is not None else [f.name for f in df.schema.fields]
         self.specs = [ColumnSpec(i + 1, n, fields[n]) for i, n in enumerate(names)]
@@ -158,12 +167,15 @@ class Profile:
         missing = is_missing(c, spec.dtype)
         present = scope & ~missing
         out = {"has_nulls": F.bool_or(scope & missing)}
+        if isinstance(spec.dtype, T.LongType) and not self.keep_wide:
+            out["fits_int"] = F.bool_and(F.when(present, (c >= INT_MIN) & (c <= INT_MAX)))
         if spec.kind == "number" and not isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             infinite = (F.abs(c) == F.lit(INFINITY)) if is_floating(spec.dtype) else F.lit(False)
             out["all_whole"] = F.bool_and(F.when(present, (c % 1 == 0) & ~infinite))
             out["fits_int"] = F.bool_and(F.when(present, (c >= INT_MIN) & (c <= INT_MAX)))
             if is_floating(spec.dtype):
                 out["has_infinity"] = F.bool_or(present & infinite)
+                out["largest"] = F.max(F.when(present & ~infinite, F.abs(c)))
         if spec.kind == "text":
             out["max_bytes"] = F.max(F.when(scope, F.octet_length(c)))
         return {f"_s{slot}_{k}": v for k, v in out.items()}
@@ -175,9 +187,9 @@ class Profile:
 
         integral = isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
         if spec.kind == "number" and integral:
-            # Integer columns are whole; 32-bit and narrower ones fit INT, 64-bit ones
-            # keep their width whatever their values.
-            all_whole, fits_int = F.lit(True), F.lit(not isinstance(spec.dtype, T.LongType))
+            # Integer columns are whole; 32-bit and narrower ones fit INT.
+            wide = isinstance(spec.dtype, T.LongType)
+            all_whole, fits_int = F.lit(True), F.lit(False) if wide and self.keep_wide else stat("fits_int", F.lit(True))
         elif spec.kind == "number":
             all_whole, fits_int = stat("all_whole", F.lit(True)), stat("fits_int", F.lit(True))
         else:
@@ -194,6 +206,7 @@ class Profile:
             fits_int.alias("fits_int"),
             stat("has_infinity", F.lit(False)).alias("has_infinity"),
             max_bytes.alias("max_bytes"),
+            stat("largest", F.lit(None)).cast("double").alias("largest"),
             sql_type.alias("sql_type"),
         ).alias(f"_c{slot}")
 
@@ -251,7 +264,7 @@ def infer_warehouse_types(df: DataFrame, text_width: int = DEFAULT_TEXT_WIDTH) -
 
 def table_definition(df: DataFrame, text_width: int = DEFAULT_TEXT_WIDTH) -> DataFrame:
     """One row: the ``name TYPE`` pairs of every column joined by ``, `` in column order."""
-    return Profile(df, text_width=text_width).wide().select("definition")
+    return Profile(df, text_width=text_width, keep_wide=True).wide().select("definition")
 
 
 def normalise_null_tokens(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -293,8 +306,9 @@ def conform_column(c: Column, name: str, dtype: T.DataType, sql_type: str, text_
             guarded = F.when((v < INT_MIN) | (v > INT_MAX), _fail(name, "value out of INT range")).otherwise(v)
             return guarded.cast("int")
         if upper == "BIGINT":
-            guarded = F.when(F.abs(v) > BIGINT_LIMIT, _fail(name, "value out of BIGINT range")).otherwise(v)
-            return guarded.cast("bigint")
+            if is_floating(dtype):
+                v = F.when((v < -BIGINT_END) | (v >= BIGINT_END), _fail(name, "value out of BIGINT range")).otherwise(v)
+            return v.cast("bigint")
         guarded = F.when(F.abs(v) >= DECIMAL_LIMIT, _fail(name, f"value out of {DECIMAL_SQL} range")).otherwise(v)
         return guarded.cast(T.DecimalType(18, 4))
     return c
@@ -315,7 +329,7 @@ def conform(df: DataFrame, types: dict[str, str], text_width: int = DEFAULT_TEXT
 
 def conform_to_schema(df: DataFrame, text_width: int = DEFAULT_TEXT_WIDTH) -> DataFrame:
     """Infer each column's warehouse type from the whole frame and convert to it."""
-    types = {p["column_name"]: p["sql_type"] for p in Profile(df, text_width=text_width).collect_types()}
+    types = {p["column_name"]: p["sql_type"] for p in Profile(df, text_width=text_width, keep_wide=True).collect_types()}
     return conform(df, types, text_width)
 
 

@@ -161,15 +161,18 @@ VISITS_COLUMNS = (
 )
 
 
-def visits_column_sql(position: int, name: str, source_type: str, width: int = 400, source: str = "visits") -> str:
-    """SQL profiling one visits column (used by the SQL statements of results)."""
+def visits_column_sql(position: int, name: str, source_type: str, width: int = 400, source: str = "visits", wide: bool = False) -> str:
+    """SQL profiling one visits column (used by the SQL statements of results); ``wide``
+    types 64-bit integers BIGINT whatever their values."""
     if source_type == "double":
         missing = f"({name} IS NULL OR isnan({name}))"
         whole = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN NOT isinf({name}) AND {name} = floor({name}) END), true)"
         fits = f"COALESCE(bool_and(CASE WHEN NOT {missing} THEN {name} BETWEEN -2147483648 AND 2147483647 END), true)"
         sql_type = f"CASE WHEN {whole} AND {fits} THEN 'INT' WHEN {whole} THEN 'BIGINT' ELSE 'DECIMAL(18, 4)' END"
     elif source_type == "bigint":
-        missing, whole, sql_type = f"({name} IS NULL)", "true", "'BIGINT'"
+        missing, whole = f"({name} IS NULL)", "true"
+        fits = f"COALESCE(bool_and({name} BETWEEN -2147483648 AND 2147483647), true)"
+        sql_type = "'BIGINT'" if wide else f"CASE WHEN {fits} THEN 'INT' ELSE 'BIGINT' END"
     else:
         missing, whole = f"({name} IS NULL)", "false"
         sql_type = "'TIMESTAMP'" if source_type == "timestamp_ntz" else f"'VARCHAR({width})'"
@@ -188,7 +191,7 @@ VISITS_PROFILE_COLUMNS_SQL = (
 VISITS_WAREHOUSE_TYPES_SQL = "SELECT column_name, sql_type FROM (" + VISITS_PROFILE_SQL + ")"
 VISITS_TABLE_DEFINITION_SQL = (
     "SELECT string_agg(column_name || ' ' || sql_type, ', ' ORDER BY position) AS definition FROM ("
-    + VISITS_PROFILE_SQL + ")"
+    + "\nUNION ALL\n".join(visits_column_sql(i + 1, n, t, wide=True) for i, (n, t) in enumerate(VISITS_COLUMNS)) + ")"
 )
 _VISITS_TEXT = [n for n, t in VISITS_COLUMNS if t == "string"]
 VISITS_WITHOUT_NULL_TOKENS_SQL = "SELECT " + ", ".join(

@@ -7,7 +7,6 @@ eight frame columns and it goes to the table named in ``target_table``.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
 from almanac.session import read_table
 from almanac.warehouse import (
     LOAD_LOG_DDL,
-    STAGE_FROM_TARGETS,
     Warehouse,
     for_each_table,
     load_log_entry,
@@ -55,9 +53,7 @@ def replace_latest_tables(warehouse: Warehouse, batches: DataFrame) -> DataFrame
     last = batches.groupBy("target_table").agg(F.max("batch_id").alias("batch_id"))
     latest_rows = batches.join(last, ["target_table", "batch_id"], "left_semi")
     targets = _targets(batches)
-    stage = stage_partitioned(latest_rows, "target_table", "latest-stage") if len(targets) > 1 else nullcontext(latest_rows)
-
-    with stage as staged:
+    with stage_partitioned(latest_rows, "target_table", "latest-stage") as staged:
 
         def replace(target: str) -> None:
             rows = staged.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
@@ -115,10 +111,7 @@ def append_batches_positionally(warehouse: Warehouse, batches: DataFrame) -> Dat
     columns = ("batch_id", "row_no", *BATCH_FRAME)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batches.select(*columns).schema.fields)
     targets = _targets(batches)
-    many = len(targets) >= STAGE_FROM_TARGETS
-    stage = stage_partitioned(batches, "target_table", "append-stage") if many else nullcontext(batches)
-
-    with stage as source:
+    with stage_partitioned(batches, "target_table", "append-stage") as source:
 
         def append(target: str) -> None:
             warehouse.create_with_ddl_if_absent(target, ddl)

@@ -26,12 +26,14 @@ PROGRAMME_SCHEMA = (
     f"broader: struct<category: struct<{_CATEGORY_FIELDS}, has_topic_page: boolean>>, has_topic_page: boolean>>"
 )
 _ENVELOPE_SCHEMA = "programme string, _corrupt_record string"
+# Plain JSON only: no single quotes, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _envelope(body: Column) -> Column:
     """The ``programme`` member as JSON text, plus the body when it is not JSON."""
-    return F.from_json(body, _ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(body, _ENVELOPE_SCHEMA, {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
 def is_programme_document(envelope: Column) -> Column:

@@ -38,11 +38,6 @@ def for_each_table(write: Callable[[str], object], tables: Iterable[str], parall
         return list(pool.map(write, names))
 
 
-# Staging most of an input costs one write and one read of it; filtering it once per
-# target costs one scan per target, so staging pays from this many targets on.
-STAGE_FROM_TARGETS = 3
-
-
 @contextmanager
 def stage_partitioned(df: DataFrame, column: str, label: str = "stage") -> Iterator[DataFrame]:
     """Write ``df`` once to a new folder in the shared work folder, partitioned by
@@ -106,9 +101,12 @@ class Warehouse:
         return Warehouse(spark, self.location, self.database, create=False)
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Drop and recreate ``table`` with ``df``'s rows and schema."""
+        """Give ``table`` ``df``'s rows and schema. They are written to a new table that
+        takes the old one's name afterwards, so a failed write leaves the old rows."""
+        fresh = self.name(f"{table}_{uuid.uuid4().hex[:8]}")
+        df.write.format("parquet").saveAsTable(fresh)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        df.write.format("parquet").saveAsTable(self.name(table))
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name(table)}")
 
     def create_if_absent(self, table: str, columns: list[tuple[str, str]]) -> bool:
         """Create an empty table from ``(name, warehouse type)`` pairs unless it exists.

@@ -42,11 +42,19 @@ def test_other_types(spark):
     rows = [("1", dt.date(2021, 4, 27), True, 7, 9, dt.datetime(2021, 4, 27, 10, 0))]
     types = _types(spark, rows, "s string, d date, b boolean, i int, l bigint, t timestamp_ntz")
     assert {k: v["sql_type"] for k, v in types.items()} == {
-        "s": "VARCHAR(400)", "d": "DATE", "b": "BOOLEAN", "i": "INT", "l": "BIGINT", "t": "TIMESTAMP",
+        "s": "VARCHAR(400)", "d": "DATE", "b": "BOOLEAN", "i": "INT", "l": "INT", "t": "TIMESTAMP",
     }
     assert not types["s"]["all_whole"] and not types["d"]["all_whole"]
 
 
+def test_wide_integers_are_typed_by_value(spark):
+    assert _types(spark, [(2**31,), (None,)], "l bigint")["l"]["sql_type"] == "BIGINT"
+    assert _types(spark, [(None,)], "l bigint")["l"]["sql_type"] == "INT"
+    df = spark.createDataFrame([(2**63 - 1,), (-(2**63),)], "l bigint")
+    assert {r.l for r in profiling.conform_to_schema(df).collect()} == {2**63 - 1, -(2**63)}
+    assert profiling.table_definition(df.where("l = 0")).first().definition == "l BIGINT"
+
+
 def test_text_nulls_are_only_nulls(spark):
     types = _types(spark, [("NA",), ("",), ("1",)], "s string")
     assert types["s"]["has_nulls"] is False

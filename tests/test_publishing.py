@@ -132,8 +132,6 @@ def _visits_model(visits: pd.DataFrame, destination: str, width: int) -> dict:
                 bad = bad or any(isinstance(v, str) and len(v.encode("utf-8")) > width for v in batch[c])
             elif c in ("event_ts", "received_ts"):
                 types.append("TIMESTAMP")
-            elif c in ("event_key", "visit_id"):
-                types.append("BIGINT")
             else:
                 t, infinite = _python_type([None if pd.isna(v) else float(v) for v in batch[c]])
                 types.append(t)
@@ -240,3 +238,20 @@ def test_rejection_reasons_match_sequential_model(spark, folder):
     got = {(r.target_table, r.batch_id, r.column_name, r.reason, r.batch_type) for r in publish_rejections(spark, d).collect()}
     expected = _reasons_model(pd.read_parquet(f"{d}/publish_batches.parquet"))
     assert got == expected and got
+
+
+def test_out_of_range_batch_changes_no_table(spark):
+    # 1e15 + 0.5 needs more digits than a decimal column has.
+    rows = spark.createDataFrame([("a", 1, 0.5), ("b", 1, 1e15 + 0.5)], "target string, batch int, minutes double")
+    warehouse = Warehouse.fresh(spark, "range")
+    plan = publishing.publish_batches(warehouse, rows, ["minutes"], "target", "batch")
+    assert {r.target: r.status for r in plan.collect()} == {"a": publishing.PUBLISHED, "b": publishing.REJECTED}
+    assert warehouse.exists("a") and not warehouse.exists("b") and not warehouse.exists("b_latest")
+
+
+def test_failed_replace_keeps_the_old_rows(spark):
+    warehouse = Warehouse.fresh(spark, "swap")
+    warehouse.replace(spark.range(3), "t_latest")
+    with pytest.raises(Exception):
+        warehouse.replace(spark.range(1).selectExpr("raise_error('stopped') AS id"), "t_latest")
+    assert warehouse.read("t_latest").count() == 3
