@@ -65,7 +65,7 @@ def window_anchors(groups: np.ndarray, width: int = FACTOR_WORDS) -> np.ndarray:
 
 def summaries(documents: DataFrame, width: int = FACTOR_WORDS) -> DataFrame:
     """Of every row with a doc_id: the number of words, a hash and the sha256 of all words
-    joined by spaces, and the anchors of its windows, once for each place where they stand."""
+    joined by spaces, and the anchors of its windows, twice if they stand in several places."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -76,7 +76,8 @@ def summaries(documents: DataFrame, width: int = FACTOR_WORDS) -> DataFrame:
                 anchors = np.zeros(0, np.uint64)
                 if len(words) >= width:
                     groups = word_groups(word_hashes(words))
-                    anchors = groups[np.isin(groups, window_anchors(groups, width))]
+                    found, times = np.unique(groups[np.isin(groups, window_anchors(groups, width))], return_counts=True)
+                    anchors = np.concatenate([found, found[times > 1]])
                 rows.append((doc_id, len(words), xxhash.xxh3_128_digest(joined), hashlib.sha256(joined).hexdigest(), anchors.view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "whole", "sha256", "anchors"])
 
