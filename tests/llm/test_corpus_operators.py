@@ -139,6 +139,27 @@ def test_later_line_runs_go(documents, empty):
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    pool = ["a", "b", "c d", "a b", "x y z", "one two three four five", "p q r s t u", "", "  "]
+    texts = ["\n".join(rng.choice(pool, rng.integers(0, 12))) for _ in range(200)]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        held = [(i, x.strip()) for i, x in enumerate(text.split("\n")) if x.strip()]
+        doomed = set()
+        for start in range(len(held)):
+            for end in range(start + 1, len(held) + 1):
+                run = tuple(x for _, x in held[start:end])
+                if len(" ".join(run).split()) >= lines.RUN_WORDS:
+                    if run in seen:
+                        doomed |= {i for i, _ in held[start:end]}
+                    seen.add(run)
+        if doomed:
+            expected[doc_id] = sorted(doomed)
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.lines for r in found.collect()} == expected
+
+
 def test_words_in_earlier_windows_go(documents, empty):
     seen = set()
     got = {r.doc_id: r for r in passages.factored(documents).collect()}
