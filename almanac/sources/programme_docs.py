@@ -1,10 +1,11 @@
 """Nested programme documents fetched as JSON text.
 
-Each body is parsed where it lies, with ``from_json``: first to check that it is a
-JSON object holding a ``programme`` object, then the programme itself against a
-declared nested schema. A field of the wrong type becomes null on its own (Spark's
-partial results) instead of spoiling the document, unknown fields are ignored, and
-JSON escapes are decoded. Bodies that are not documents (truncated text, HTML, other
+Each body is parsed where it lies, with ``from_json``: first to check that it is one
+JSON object, with nothing after it, holding a ``programme`` object, then the programme
+itself against a declared nested schema. A field of the wrong type becomes null on its own
+(Spark's partial results) instead of spoiling the document, and so does an element of its
+links and categories, which are parsed one by one. Unknown fields are ignored, and JSON
+escapes are decoded. Bodies that are not documents (truncated text, HTML, other
 JSON) are quarantined with their ids. Links and categories are flattened with
 ``posexplode`` so each element keeps its position.
 """
@@ -14,32 +15,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORY_FIELDS = "type: string, id: string, key: string, title: string"
+_CATEGORY_FIELDS = "type string, id string, key string, title string, has_topic_page boolean"
+LINK_SCHEMA = "type string, title string, url string"
+CATEGORY_SCHEMA = f"{_CATEGORY_FIELDS}, narrower array<string>, broader struct<category: struct<{_CATEGORY_FIELDS}>>"
 PROGRAMME_SCHEMA = (
     "type string, pid string, image struct<pid: string>, title string, short_synopsis string, "
     "medium_synopsis string, first_broadcast_date string, "
     "display_title struct<title: string, subtitle: string>, aggregated_episode_count bigint, "
     "ownership struct<service: struct<type: string, id: string, key: string, title: string>>, "
-    "links array<struct<type: string, title: string, url: string>>, "
-    "supporting_content_items array<string>, "
-    f"categories array<struct<{_CATEGORY_FIELDS}, narrower: array<string>, "
-    f"broader: struct<category: struct<{_CATEGORY_FIELDS}, has_topic_page: boolean>>, has_topic_page: boolean>>"
+    "links array<string>, supporting_content_items array<string>, categories array<string>"
 )
-_ENVELOPE_SCHEMA = "programme string, _corrupt_record string"
 # Plain JSON only: no single quotes, no NaN or Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _envelope(body: Column) -> Column:
-    """The ``programme`` member as JSON text, plus the body when it is not JSON."""
-    return F.from_json(body, _ENVELOPE_SCHEMA, {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-
-
-def is_programme_document(envelope: Column) -> Column:
-    """Valid JSON holding a ``programme`` object."""
-    raw = envelope["programme"]
-    return envelope["_corrupt_record"].isNull() & raw.isNotNull() & F.ltrim(raw).startswith("{")
+def _programme_text(body: Column) -> Column:
+    """The ``programme`` object as JSON text; null if the body isn't one JSON object that
+    holds one. The body is read as the first of two list elements: text after its end would
+    break the list or change its length."""
+    listed = F.concat(F.lit("["), body, F.lit(",{}]"))
+    texts = F.from_json(listed, "array<struct<programme: string>>", _STRICT)
+    objects = F.from_json(listed, "array<struct<programme: map<string, string>>>", _STRICT)
+    return F.when((F.size(texts) == 2) & F.get(objects, 0)["programme"].isNotNull(), F.get(texts, 0)["programme"])
 
 
 def utc_instant(iso_text: Column) -> Column:
@@ -52,13 +50,12 @@ def utc_instant(iso_text: Column) -> Column:
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """All input columns plus ``is_document`` and the parsed struct ``programme``.
 
-    The envelope comes out of a one-element generator: filters on it then cannot be
+    The programme's text comes out of a one-element generator: filters on it then cannot be
     pushed back onto the raw body, where each condition would parse the body again
     (``from_json`` runs without code generation, so repeated calls are not shared)."""
-    parsed = docs.select(*docs.columns, F.explode(F.array(_envelope(F.col(body)))).alias("_env"))
-    ok = is_programme_document(F.col("_env"))
-    programme = F.when(ok, F.from_json(F.col("_env.programme"), PROGRAMME_SCHEMA, {"mode": "PERMISSIVE"}))
-    return parsed.select(*docs.columns, ok.alias("is_document"), programme.alias("programme"))
+    parsed = docs.select(*docs.columns, F.explode(F.array(_programme_text(F.col(body)))).alias("_text"))
+    programme = F.from_json("_text", PROGRAMME_SCHEMA)
+    return parsed.select(*docs.columns, F.col("_text").isNotNull().alias("is_document"), programme.alias("programme"))
 
 
 def document_rejects(docs: DataFrame) -> DataFrame:
@@ -101,7 +98,8 @@ def programme_links(docs: DataFrame) -> DataFrame:
     return (
         parse_documents(docs)
         .where(F.col("is_document"))
-        .select("doc_id", F.posexplode(F.col("programme.links")).alias("pos", "link"))
+        .select("doc_id", F.posexplode("programme.links").alias("pos", "text"))
+        .withColumn("link", F.from_json("text", LINK_SCHEMA))
         .select(
             "doc_id",
             (F.col("pos") + 1).cast("int").alias("position"),
@@ -117,7 +115,8 @@ def programme_categories(docs: DataFrame) -> DataFrame:
     return (
         parse_documents(docs)
         .where(F.col("is_document"))
-        .select("doc_id", F.posexplode(F.col("programme.categories")).alias("pos", "c"))
+        .select("doc_id", F.posexplode("programme.categories").alias("pos", "text"))
+        .withColumn("c", F.from_json("text", CATEGORY_SCHEMA))
         .select(
             "doc_id",
             (F.col("pos") + 1).cast("int").alias("position"),

@@ -22,6 +22,14 @@ BODIES = {
     7: '{"programme": "text"}',
     8: '[{"programme": {}}]',
     9: '{"other": {}}',
+    10: '{"programme": {"pid": "p10"}} and more',
+    11: '{"programme": {"pid": "p11"}}, {"programme": {}}',
+    12: '{"programme": "{x}"}',
+    13: '{"programme": "{\\"pid\\": 1}"}',
+    14: "{'programme': {}}",
+    15: '{"programme": {"n": NaN}}',
+    16: '{"programme": {"pid": "p16"}}]',
+    17: None,
 }
 
 
@@ -32,7 +40,7 @@ def _docs(spark):
 
 
 def test_rejects_are_the_bodies_that_are_not_documents(spark):
-    assert sorted(r.doc_id for r in programme_docs.document_rejects(_docs(spark)).collect()) == [4, 5, 6, 7, 8, 9]
+    assert sorted(r.doc_id for r in programme_docs.document_rejects(_docs(spark)).collect()) == list(range(4, 18))
 
 
 def test_flat_documents_keep_what_they_can(spark):
@@ -52,3 +60,13 @@ def test_links_and_categories(spark):
     assert links == [(1, 1, "link", "A", "u")]
     cats = [tuple(r) for r in programme_docs.programme_categories(_docs(spark)).collect()]
     assert cats == [(1, 1, "C1", "k", "T", True, None, None)]
+
+
+def test_good_elements_survive_beside_bad_ones(spark):
+    # A made-up document whose lists hold elements of the wrong type.
+    body = '{"programme": {"links": [7, {"title": "A", "url": "u"}, null, {"title": "B", "url": {}}], "categories": ["x", {"id": "C1"}]}}'
+    docs = spark.createDataFrame([(1, "p", FETCHED, body)], "doc_id bigint, pid string, fetched_at timestamp_ntz, body string")
+    flat = programme_docs.flat_documents(docs).first()
+    assert (flat.link_count, flat.category_count) == (4, 2)
+    assert [(r.position, r.title) for r in programme_docs.programme_links(docs).collect()] == [(1, None), (2, "A"), (3, None), (4, "B")]
+    assert [(r.position, r.category_id) for r in programme_docs.programme_categories(docs).collect()] == [(1, None), (2, "C1")]
