@@ -6,9 +6,10 @@ one task), checks its uploads, and then per target keeps only the rows the perma
 table lacks: it replaces ``<target>_latest`` with the newest of those uploads,
 appends them to ``<target>`` and adds one load-log row per upload to
 ``<target>_history``. Failed uploads are appended to ``staged_upload_failures``.
-Rows carry the upload identity, so an upload repeated in a later batch, or a batch
-replayed after a restart, finds its rows present and loads nothing twice. No
-streaming state is kept.
+Rows carry the upload's identity, its body's hash included, so an upload repeated in a
+later batch, or a batch replayed after a restart, finds its rows present and loads nothing
+twice; log rows that a stop kept from being written are added then. No streaming state is
+kept.
 """
 
 from __future__ import annotations
@@ -24,17 +25,22 @@ from almanac.streaming.sources import read_stream
 
 from almanac.sources import staged_csv
 from almanac.sources.staged_csv import FAILURES_DDL, FAILURES_TABLE
-from almanac.warehouse import Warehouse, for_each_table
+from almanac.warehouse import Warehouse, for_each_table, load_log_rows
 
 PERMANENT_DDL = (
     "target_table STRING, object_key STRING, staged_at TIMESTAMP_NTZ, record_no INT, dt STRING, visit_id BIGINT, "
-    "destination STRING, minutes DECIMAL(18,4), run_day DATE, note STRING"
+    "destination STRING, minutes DECIMAL(18,4), run_day DATE, note STRING, body_sha STRING"
 )
 PERMANENT_COLUMNS = [c.split()[0] for c in PERMANENT_DDL.split(", ")]
-ROW_KEY = ["object_key", "staged_at", "record_no"]
+ROW_KEY = [*staged_csv.UPLOAD_ID, "record_no"]
 DEFAULT_USER = "svc_stage_loader"
 
 
+def unlogged_uploads(warehouse: Warehouse, target: str) -> int:
+    """How many uploads in ``target`` lack a log row, as after a stop before the log write."""
+    log = f"{target}_history"
+    logged = warehouse.read(log).count() if warehouse.exists(log) else 0
+    return warehouse.read(target).select(*staged_csv.UPLOAD_ID).distinct().count() - logged
 
 
 def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFAULT_USER, clock=dt.datetime.now) -> None:
@@ -52,6 +58,9 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
         loaded = staged_csv.loaded_records(uploads)
         targets = sorted(r[0] for r in loaded.select("target_table").distinct().collect())
 
+        def log_loads(target: str, loads: DataFrame) -> None:
+            warehouse.append_load_log(f"{target}_history", load_log_rows(loads, target, user, started, clock()))
+
         def load_target(target: str) -> None:
             rows = loaded.where(F.col("target_table") == F.lit(target)).select(*PERMANENT_COLUMNS)
             if warehouse.exists(target):
@@ -59,6 +68,7 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
                 # a repeated upload neither appends, replaces the latest table nor logs.
                 fresh = missing_rows(rows, warehouse.read(target), ROW_KEY).checkpoint()
                 if fresh.isEmpty():
+                    log_loads(target, warehouse.spark.range(unlogged_uploads(warehouse, target)))
                     return
             else:
                 warehouse.create_with_ddl_if_absent(target, PERMANENT_DDL)
@@ -66,16 +76,7 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
             latest = staged_csv.latest_uploads(fresh).select(*staged_csv.STAGED_COLUMNS)
             warehouse.replace(latest, f"{target}_latest")
             warehouse.append_positional(fresh, target)
-            loaded_uploads = fresh.select("object_key", "staged_at").distinct()
-            finished = clock()
-            log_rows = loaded_uploads.select(
-                F.lit(target).alias("job"),
-                F.lit(user).alias("updated_by"),
-                F.lit(finished.date()).alias("updated_date"),
-                F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz").alias("started"),
-                F.lit(finished.isoformat(sep=" ")).cast("timestamp_ntz").alias("finished"),
-            )
-            warehouse.append_load_log(f"{target}_history", log_rows)
+            log_loads(target, fresh.select(*staged_csv.UPLOAD_ID).distinct())
 
         for_each_table(load_target, targets)
     finally:

@@ -3,9 +3,11 @@ batch answers, and a restart with the same checkpoint repeats and loses nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from almanac.plans.staging import staged_csv_load
 from almanac.session import new_run_dir
@@ -79,9 +81,34 @@ def test_staged_publish_stream_loads_each_upload_once(spark):
     _arrive(src, source, "part-3.parquet", slice(0, half))
     staged_publish.publish_staged_stream(spark, source, schema, wh, ckpt)
     staged_publish.publish_staged_stream(spark, source, schema, wh, ckpt)
-    got = staged_publish.permanent_contents(wh).drop("target_table").collect()
+    got = staged_publish.permanent_contents(wh).drop("target_table", "body_sha").collect()
     expected = staged_csv_load(spark, d).collect()
     assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected], "published rows")
     loaded_uploads = {(r.object_key, r.staged_at) for r in expected}
     logged = sum(wh.read(t.name).count() for t in spark.catalog.listTables(wh.database) if t.name.endswith("_history"))
     assert logged == len(loaded_uploads)
+
+
+def test_uploads_with_one_key_and_time_both_load_and_a_missing_log_row_is_added(spark, monkeypatch):
+    # Made-up uploads: two bodies under one key and time, arriving together or in turn.
+    at, header = dt.datetime(2024, 4, 1), "dt,visit_id,destination,minutes,run_day,note\n"
+    rows = [("k", at, "t", f"{header}20240401,{i},A,1.5,2024-04-01,x\n") for i in (1, 2)]
+    uploads = spark.createDataFrame(rows, "object_key string, staged_at timestamp_ntz, target_table string, body string")
+    for batches in ([uploads], [uploads.where("body like '%,1,A%'"), uploads]):
+        wh = Warehouse.fresh(spark, "one-key-test")
+        for batch in batches:
+            staged_publish.publish_micro_batch(wh, batch)
+        assert sorted(r.visit_id for r in wh.read("t").collect()) == [1, 2]
+        assert wh.read("t_history").count() == 2 and wh.read("t_latest").count() == 1
+
+    def stopped(*args):
+        raise RuntimeError("stopped before the log write")
+
+    wh = Warehouse.fresh(spark, "log-test")
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "append_load_log", stopped)
+        with pytest.raises(RuntimeError):
+            staged_publish.publish_micro_batch(wh, uploads)
+    for _ in range(2):
+        staged_publish.publish_micro_batch(wh, uploads)
+        assert (wh.read("t").count(), wh.read("t_history").count()) == (2, 2)
