@@ -163,10 +163,9 @@ class Profile:
         column's type already decides are constants added after the aggregate, which
         keeps the aggregate narrow enough for whole-stage code generation."""
         c = quoted(spec.name)
-        scope = self.where if self.where is not None else F.lit(True)
         missing = is_missing(c, spec.dtype)
-        present = scope & ~missing
-        out = {"has_nulls": F.bool_or(scope & missing)}
+        present = ~missing
+        out = {"has_nulls": F.bool_or(missing)}
         if isinstance(spec.dtype, T.LongType) and not self.keep_wide:
             out["fits_int"] = F.bool_and(F.when(present, (c >= INT_MIN) & (c <= INT_MAX)))
         if spec.kind == "number" and not isinstance(spec.dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -177,7 +176,7 @@ class Profile:
                 out["has_infinity"] = F.bool_or(present & infinite)
                 out["largest"] = F.max(F.when(present & ~infinite, F.abs(c)))
         if spec.kind == "text":
-            out["max_bytes"] = F.max(F.when(scope, F.octet_length(c)))
+            out["max_bytes"] = F.max(F.octet_length(c))
         return {f"_s{slot}_{k}": v for k, v in out.items()}
 
     def _column_profile(self, slot: int, spec: ColumnSpec, outputs: set[str]) -> Column:
@@ -216,9 +215,14 @@ class Profile:
         stats: dict[str, Column] = {}
         for i, spec in enumerate(self.specs):
             stats.update(self._column_stats(i, spec))
-        rows = F.count_if(self.where) if self.where is not None else F.count(F.lit(1))
-        grouped = self.df.groupBy(*self.by) if self.by else self.df.groupBy()
-        agg = grouped.agg(rows.alias("row_count"), *[v.alias(k) for k, v in stats.items()])
+        rows = self.df if self.where is None else self.df.where(self.where)
+        agg = rows.groupBy(*self.by).agg(F.count(F.lit(1)).alias("row_count"), *[v.alias(k) for k, v in stats.items()])
+        if self.where is not None and self.by:
+            # The filter reaches the scan; groups that it empties come from their keys alone.
+            keys = [f"_g{i}" for i in range(len(self.by))]
+            same = [F.col(k).eqNullSafe(F.col(f"`{b}`")) for k, b in zip(keys, self.by)]
+            agg = self.df.select(*self.by).distinct().toDF(*keys).join(agg, same, "left").drop(*self.by)
+            agg = agg.withColumnsRenamed(dict(zip(keys, self.by))).withColumn("row_count", F.coalesce("row_count", F.lit(0)))
         outputs = set(stats)
         profiles = [self._column_profile(i, spec, outputs) for i, spec in enumerate(self.specs)]
         out = agg.select(*self.by, "row_count", *profiles)

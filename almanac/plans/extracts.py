@@ -178,15 +178,10 @@ def weekly_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requested_day_rows(requests: DataFrame, source: DataFrame) -> DataFrame:
     """Join (run_id, dt, destination, date_name) requests to the lowest visit id of
-    each requested (dt, destination). Visits are first semi-joined to the distinct
-    requested pairs, so only those days are reduced; the reduction is a partial
-    aggregate, so a hot destination never lands whole in one task."""
-    pairs = requests.select("dt", "destination").distinct()
-    per_pair = (
-        source.join(pairs, ["dt", "destination"], "left_semi")
-        .groupBy("dt", "destination")
-        .agg(F.min("visit_id").alias("visit_id"))
-    )
+    each requested (dt, destination). Visits are reduced where they are read, before any
+    shuffle, so a hot destination never lands whole in one task however many requests
+    there are."""
+    per_pair = source.groupBy("dt", "destination").agg(F.min("visit_id").alias("visit_id"))
     return requests.join(per_pair, ["dt", "destination"]).select("run_id", "dt", "visit_id", "date_name")
 
 
@@ -248,11 +243,10 @@ def all_request_dates(run_args: DataFrame, weekly_label: str = WEEKLY_LABEL) ->
 def request_gaps(run_args: DataFrame, source: DataFrame) -> DataFrame:
     """Requested extract dates that give no row, with the reason: ``unparsed_date``
     when the argument is not a date, ``no_visits`` when visits hold no row of that day
-    and destination. Visits are reduced to the distinct requested (day, destination)
-    pairs they hold, via a semi-join against the small request table."""
+    and destination. Visits are reduced to the distinct (day, destination) pairs
+    they hold where they are read, before any shuffle."""
     asked = all_request_dates(run_args)
-    pairs = asked.where(F.col("dt").isNotNull()).select("dt", "destination").distinct()
-    present = source.join(pairs, ["dt", "destination"], "left_semi").select("dt", "destination").distinct()
+    present = source.select("dt", "destination").distinct()
     unparsed = asked.where(F.col("dt").isNull()).withColumn("reason", F.lit("unparsed_date"))
     empty = (
         asked.where(F.col("dt").isNotNull())

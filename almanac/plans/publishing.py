@@ -15,7 +15,7 @@ from almanac.operators import extract, publishing
 from almanac.operators.profiling import Profile
 from almanac.plans import profiles
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
-from almanac.session import read_table
+from almanac.session import new_run_dir, read_table
 from almanac.warehouse import (
     LOAD_LOG_DDL,
     Warehouse,
@@ -28,6 +28,7 @@ from almanac.warehouse import (
 EXTRACT_DAY = "20240403"
 DESTINATION = "PS_PLAYER"
 DAY_TARGET = "player_day"
+VISITS_COPY = "visits_copy"
 LOG_JOB = "audience_daily"
 LOG_USER = "svc_audience_loader"
 LOG_STARTED = dt.datetime(2024, 5, 6, 6, 0, 0)
@@ -167,6 +168,18 @@ def extract_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish_frame(wh, day, DAY_TARGET, text_width=VISITS_TEXT_WIDTH)
 
 
+def publish_through_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish visits as visits_copy the way a warehouse loads from object storage: stage
+    CSV files, load the latest table from them, append it to the permanent table and log
+    the load. Returns the permanent table, its keys as 64-bit integers."""
+    wh = Warehouse.fresh(spark, "staged-copy")
+    visits = read_table(spark, tables_dir, "visits")
+    stage_dir = new_run_dir(spark, "publish-stage")
+    publishing.publish_frame(wh, visits, VISITS_COPY, text_width=VISITS_TEXT_WIDTH, stage_dir=stage_dir)
+    shown = {"event_key": "bigint", "visit_id": "bigint", "playback_seconds": "decimal(18,4)"}
+    return wh.read(VISITS_COPY).withColumns({c: F.col(c).cast(t) for c, t in shown.items()})
+
+
 def daily_publish_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish one destination's visits day by day to player_day; every day of visits
     is a batch, possibly empty."""

@@ -30,14 +30,21 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _programme_text(body: Column) -> Column:
-    """The ``programme`` object as JSON text; null if the body isn't one JSON object that
-    holds one. The body is read as the first of two list elements: text after its end would
-    break the list or change its length."""
+def _envelope(body: Column) -> Column:
+    """The body's ``programme`` member as text and as an object. The body is read as the
+    first of two list elements: text after its end would break the list or change its length."""
     listed = F.concat(F.lit("["), body, F.lit(",{}]"))
-    texts = F.from_json(listed, "array<struct<programme: string>>", _STRICT)
-    objects = F.from_json(listed, "array<struct<programme: map<string, string>>>", _STRICT)
-    return F.when((F.size(texts) == 2) & F.get(objects, 0)["programme"].isNotNull(), F.get(texts, 0)["programme"])
+    return F.struct(
+        F.from_json(listed, "array<struct<programme: string>>", _STRICT).alias("texts"),
+        F.from_json(listed, "array<struct<programme: map<string, string>>>", _STRICT).alias("objects"),
+    )
+
+
+def _programme_text(envelope: Column) -> Column:
+    """The ``programme`` object as JSON text; null if the body isn't one JSON object that
+    holds one."""
+    holds_object = (F.size(envelope["texts"]) == 2) & F.get(envelope["objects"], 0)["programme"].isNotNull()
+    return F.when(holds_object, F.get(envelope["texts"], 0)["programme"])
 
 
 def utc_instant(iso_text: Column) -> Column:
@@ -50,12 +57,13 @@ def utc_instant(iso_text: Column) -> Column:
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """All input columns plus ``is_document`` and the parsed struct ``programme``.
 
-    The programme's text comes out of a one-element generator: filters on it then cannot be
+    The envelope comes out of a one-element generator: filters on it then cannot be
     pushed back onto the raw body, where each condition would parse the body again
     (``from_json`` runs without code generation, so repeated calls are not shared)."""
-    parsed = docs.select(*docs.columns, F.explode(F.array(_programme_text(F.col(body)))).alias("_text"))
-    programme = F.from_json("_text", PROGRAMME_SCHEMA)
-    return parsed.select(*docs.columns, F.col("_text").isNotNull().alias("is_document"), programme.alias("programme"))
+    parsed = docs.select(*docs.columns, F.explode(F.array(_envelope(F.col(body)))).alias("_env"))
+    text = _programme_text(F.col("_env"))
+    programme = F.from_json(text, PROGRAMME_SCHEMA)
+    return parsed.select(*docs.columns, text.isNotNull().alias("is_document"), programme.alias("programme"))
 
 
 def document_rejects(docs: DataFrame) -> DataFrame:

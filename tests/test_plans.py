@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from almanac.operators import extract, profiling
 from almanac.plans import extracts
 from almanac.session import read_table
@@ -41,13 +43,26 @@ def test_profile_reads_once_without_python(spark):
     assert "HashAggregate" in plan
 
 
-def test_backfill_broadcasts_the_requests(spark):
+def test_requests_meet_visits_that_are_reduced_before_their_first_shuffle(spark):
     d = tables_dir("sf0.01")
-    requests = extracts.daily_extract_requests(read_table(spark, d, "run_args"))
-    rows = extracts.requested_day_rows(requests, read_table(spark, d, "visits"))
-    plan = _formatted(rows)
-    assert "BroadcastHashJoin LeftSemi" in plan
-    assert "ReadSchema: struct<dt:string,visit_id:bigint,destination:string>" in plan
+    run_args, visits = read_table(spark, d, "run_args"), read_table(spark, d, "visits")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = _formatted(extracts.requested_day_rows(extracts.daily_extract_requests(run_args), visits))
+        gaps = _formatted(extracts.request_gaps(run_args, visits))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for plan, read in ((rows, "struct<dt:string,visit_id:bigint,destination:string>"), (gaps, "struct<dt:string,destination:string>")):
+        after_scan = plan[plan.index(f"ReadSchema: {read}"):]
+        assert after_scan.index(") HashAggregate") < after_scan.index(") Exchange")
+
+
+def test_filtered_profile_pushes_its_filter_and_keeps_empty_groups(spark):
+    visits = read_table(spark, tables_dir("sf0.01"), "visits")
+    profile = profiling.Profile(visits, by=("dt",), where=F.col("destination") == "PS_PLAYER").wide()
+    assert "EqualTo(destination,PS_PLAYER)" in _formatted(profile)
+    assert profile.count() == visits.select("dt").distinct().count()
 
 
 def test_day_scan_prunes_partitions_of_a_partitioned_table(spark):
@@ -89,6 +104,5 @@ def test_documents_are_parsed_once_each_step(spark):
 
     docs = read_table(spark, tables_dir("sf0.01"), "programme_docs")
     plan = _formatted(programme_docs.flat_documents(docs))
-    # One parse of the envelope, one of the programme object.
-    assert plan.count("from_json(StructField(programme,StringType") == 1
-    assert plan.count("from_json(") == 2
+    # The envelope's member is parsed as text and as an object, then by its schema.
+    assert plan.count("from_json(") == 3

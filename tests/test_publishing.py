@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from almanac.operators import publishing
 from almanac.operators.publishing import PublishError
 from almanac.plans.profiles import BATCH_FRAME
 from almanac.warehouse import Warehouse
+from tests.compare import assert_same_bag
 from tests.conftest import tables_dir
 
 CLOCK = dt.datetime(2024, 5, 6, 6, 0, 0)
@@ -255,3 +257,19 @@ def test_failed_replace_keeps_the_old_rows(spark):
     with pytest.raises(Exception):
         warehouse.replace(spark.range(1).selectExpr("raise_error('stopped') AS id"), "t_latest")
     assert warehouse.read("t_latest").count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staged_copy_holds_every_visit(spark, folder):
+    from almanac.plans.publishing import publish_through_staging
+
+    def stored(value):
+        if isinstance(value, float):
+            return None if math.isnan(value) else Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        return None if value in ("NA", "") else value
+
+    visits = spark.read.parquet(f"{tables_dir(folder)}/visits.parquet")
+    expected = [tuple(map(stored, r)) for r in visits.collect()]
+    got = publish_through_staging(spark, tables_dir(folder))
+    assert got.columns == visits.columns
+    assert_same_bag([tuple(r) for r in got.collect()], expected, "staged copy")
