@@ -158,7 +158,7 @@ def publish_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = _batches(spark, tables_dir)
     profile = Profile(batches, BATCH_FRAME, by=("target_table", "batch_id"))
     plan = publishing.publication_plan(profile, "target_table", "batch_id")
-    return publishing.rejection_reasons(profile, plan, "target_table", "batch_id")
+    return publishing.rejection_reasons(plan, "target_table", "batch_id")
 
 
 def extract_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

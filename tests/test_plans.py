@@ -106,3 +106,9 @@ def test_documents_are_parsed_once_each_step(spark):
     plan = _formatted(programme_docs.flat_documents(docs))
     # The envelope's member is parsed as text and as an object, then by its schema.
     assert plan.count("from_json(") == 3
+
+
+def test_rejections_read_the_batches_once(spark):
+    from almanac.plans.publishing import publish_rejections
+
+    assert _formatted(publish_rejections(spark, tables_dir("sf0.01"))).count("Location: InMemoryFileIndex") == 1
