@@ -67,19 +67,21 @@ def peel(difference: Column, cells: int) -> Column:
     """The cells with a single digest (key, and count 1 or -1 for the side) that come up while
     a difference of two sketches is peeled, one for each digest; null if it gets stuck."""
     single = lambda c: (F.abs(c["count"]) == 1) & (F.xxhash64(c["key"]) == c["check"])
+    # Cells leave once they are empty, so passes over a settled difference cost nothing.
+    filled = lambda cells: F.filter(cells, lambda c: (c["count"] != 0) | (c["key"] != 0))
     digest = lambda c: F.struct(c["count"].alias("count"), c["key"].alias("key"), c["check"].alias("check"))
 
     def once(state: Column, _: Column) -> Column:
         def without(pure: Column) -> Column:
             own = lambda cell: F.filter(pure, lambda p: _in_cell(p["key"], cell, cells))
             rest = F.transform(state["cells"], lambda c: F.aggregate(own(c), c, _minus))
-            return F.struct(rest.alias("cells"), F.concat(state["found"], pure).alias("found"))
+            return F.struct(filled(rest).alias("cells"), F.concat(state["found"], pure).alias("found"))
 
         pure = F.array_distinct(F.transform(F.filter(state["cells"], single), digest))
         return _with(pure, lambda p: F.when(F.size(p) == 0, state).otherwise(without(p)))
 
-    start = F.struct(difference.alias("cells"), F.transform(F.slice(difference, 1, 0), digest).alias("found"))
-    end = lambda s: F.when(F.forall(s["cells"], lambda c: (c["count"] == 0) & (c["key"] == 0)), s["found"])
+    start = F.struct(filled(difference).alias("cells"), F.transform(F.slice(difference, 1, 0), digest).alias("found"))
+    end = lambda s: F.when(F.size(s["cells"]) == 0, s["found"])
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELINGS)), start, once, end)
 
 
