@@ -134,12 +134,20 @@ def test_crowded_buckets_link_like_pairs(spark):
 
 def test_later_line_runs_go(documents, empty):
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(documents).collect()}
-    assert got[0] is None and got[1] == "" and got[4] == TEXTS[4] and got[5] == TEXTS[5]
+    assert got[0] is None and got[1] == "" and got[3] == TEXTS[3] and got[4] == "" and got[5] == TEXTS[5]
     assert got[6] == TEXTS[6] and got[7] == ""
     assert lines.without_repeated_lines(empty).count() == 0
 
 
-def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark):
+def test_later_copies_of_short_lines_go(spark):
+    texts = ["All rights reserved.\nfirst text", "second text\n All rights reserved. \nEnd.", "End.\nthird text\nEnd."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.without_repeated_lines(rows).collect()}
+    assert got == {0: (texts[0], 0), 1: ("second text\nEnd.", 1), 2: ("third text", 2)}
+
+
+@pytest.mark.parametrize("run_words", [1, 5])
+def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark, run_words):
     rng = np.random.default_rng(5)
     pool = ["a", "b", "c d", "a b", "x y z", "one two three four five", "p q r s t u", "", "  "]
     texts = ["\n".join(rng.choice(pool, rng.integers(0, 12))) for _ in range(200)]
@@ -150,13 +158,13 @@ def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark):
         for start in range(len(held)):
             for end in range(start + 1, len(held) + 1):
                 run = tuple(x for _, x in held[start:end])
-                if len(" ".join(run).split()) >= lines.RUN_WORDS:
+                if len(" ".join(run).split()) >= run_words:
                     if run in seen:
                         doomed |= {i for i, _ in held[start:end]}
                     seen.add(run)
         if doomed:
             expected[doc_id] = sorted(doomed)
-    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), run_words)
     assert {r.doc_id: r.lines for r in found.collect()} == expected
 
 
