@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from almanac.llm.personal_patterns import KINDS, Span, pattern_spans
 from almanac.llm.spans_model import Weights, decode, train
 from almanac.session import read_table
 
-#: Most stretches of text that train the model, chosen by a hash of their text.
+#: Most stretches of text with each kind of data, and most with none, that train the model,
+#: chosen by a hash of their text.
 TRAINING_STRETCHES = 400
 #: Characters on each side of a digit or at sign that can belong to the same data.
 REACH = 40
@@ -61,16 +64,34 @@ def variants(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
 
 
 def fit(documents: DataFrame, most: int = TRAINING_STRETCHES) -> Weights:
-    """Train the span model on at most ``most`` different stretches from all texts, labelled
-    by the fixed forms."""
+    """Train the span model on different stretches from all texts, labelled by the fixed
+    forms: at most ``most`` with each kind of data and as many with none, so a kind that is
+    rare among other numbers is learnt too."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # No more than the first of each kind can be chosen, so the rest stay here.
+        first: dict[int, dict[str, int]] = {kind: {} for kind in range(-1, len(KINDS))}
         for batch in batches:
-            yield pd.DataFrame({"stretch": [t[a:b] for t in batch["text"] for a, b in stretches(t)]}, dtype=object)
+            for stretch in {t[a:b] for t in batch["text"] for a, b in stretches(t)}:
+                order = xxhash.xxh64_intdigest(stretch.encode()) >> 1
+                for kind in {kind for _, kind, _ in pattern_spans(stretch)} or {-1}:
+                    first[kind][stretch] = order
+            first = {kind: dict(nsmallest(most, own.items(), key=_by_hash)) for kind, own in first.items()}
+        rows = [(kind, order, stretch) for kind, own in first.items() for stretch, order in own.items()]
+        yield pd.DataFrame(rows, columns=["kind", "order", "stretch"])
 
     texts = documents.where(F.col("text").rlike("[0-9@]")).select("text")
-    chosen = texts.mapInPandas(collect, "stretch string").distinct().orderBy(F.xxhash64("stretch"), "stretch").limit(most)
-    return train([v for r in chosen.collect() for v in variants(r["stretch"], pattern_spans(r["stretch"]))])
+    found = texts.mapInPandas(collect, "kind int, order long, stretch string").distinct().checkpoint()
+    chosen: dict[str, int] = {}
+    for kind in range(-1, len(KINDS)):
+        rows = found.where(F.col("kind") == kind).orderBy("order", "stretch").limit(most)
+        chosen |= {r["stretch"]: r["order"] for r in rows.collect()}
+    # Kinds alternate in the order of the hashes, as training goes through them one by one.
+    return train([v for stretch, _ in sorted(chosen.items(), key=_by_hash) for v in variants(stretch, pattern_spans(stretch))])
+
+
+def _by_hash(item: tuple[str, int]) -> tuple[int, str]:
+    return item[1], item[0]
 
 
 def personal_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:

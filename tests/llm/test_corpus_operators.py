@@ -88,6 +88,21 @@ def test_personal_data_keeps_fixed_forms_and_finds_others(spark):
     assert personal_patterns.luhn("4111111111111111") and not personal_patterns.luhn("4111111111111112")
 
 
+def test_rare_personal_data_is_learnt_among_many_other_numbers(spark):
+    # Made-up numbers: a few phones and cards among thousands of years, prices and versions.
+    digits = "4000{:011d}".format
+    cards = [next(c for c in (digits(i * 7919) + str(d) for d in range(10)) if personal_patterns.luhn(c)) for i in range(1, 13)]
+    texts = [f"in {1000 + i} it cost {i}.{i % 90 + 10} and version {i % 9}.{i % 13}.{i} came" for i in range(4000)]
+    texts += [f"call +1 555-01{i:02d}-{7000 + 37 * i} now" for i in range(12)] + [f"card {c} used" for c in cards]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = personal.fit(rows)
+    card = ".".join(cards[3][i : i + 4] for i in range(0, 16, 4))
+    for text, data in ((f"pay by {card} today", (card, "card")), ("ring 555-0142-7123 today", ("555-0142-7123", "phone"))):
+        base, spans = personal.personal_spans(text, weights)
+        assert base == [] and [(text[a:b], personal.KINDS[k]) for a, k, b in spans] == [data]
+    assert personal.personal_spans(texts[1234], weights) == ([], [])
+
+
 def test_sketches_count_what_differs(spark):
     texts = [(None, ""), ("a b\nc d", "a b\nc d"), (LONG, LONG + " tail"), (LONG, "other\ntext"), ("x\ny\nz", "x\ny\nq")]
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(texts)], "i int, a string, b string")
