@@ -9,8 +9,12 @@ from almanac.llm import language, lines, mixing, packing, simhash
 
 
 def readable(documents: DataFrame) -> DataFrame:
-    """Documents whose language can be told; null texts and those without letters go."""
-    guessed = documents.withColumn("_guess", language.guess("text", language.fitted(documents)))
+    """Documents whose language can be told; null texts and those without letters go. If no
+    label says what languages look like, all texts with a letter stay."""
+    model = language.fitted(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    guessed = documents.withColumn("_guess", language.guess("text", model))
     return guessed.where(F.col("_guess.lang_pred") != language.UNDETERMINED).drop("_guess")
 
 

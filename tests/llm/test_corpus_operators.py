@@ -249,3 +249,8 @@ def test_top_products_equal_a_full_search(spark):
 def test_stages_keep_columns(documents, empty, stage):
     assert stage(documents).columns == documents.columns and stage(documents).count() > 0
     assert stage(empty).count() == 0
+
+
+def test_unlabelled_documents_with_letters_are_readable(documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in pipeline_stages.readable(unlabelled).collect()} == set(range(3, 10))
