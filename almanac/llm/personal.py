@@ -4,6 +4,7 @@ knows other ways to write the same kinds of data."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import nsmallest
 
@@ -21,14 +22,14 @@ from almanac.session import read_table
 TRAINING_STRETCHES = 400
 #: Characters on each side of a digit or at sign that can belong to the same data.
 REACH = 40
-#: Longer stretches are searched in parts of this size.
-LONGEST_STRETCH = 400
+#: Longer stretches train the model in parts of this size; they are searched as a whole.
+LONGEST_EXAMPLE = 400
 _SIGNS = re.compile(r"[0-9@]+")
 
 
-def stretches(text: str) -> Iterator[tuple[int, int]]:
+def stretches(text: str, longest: int) -> Iterator[tuple[int, int]]:
     """Where digits and at signs stand, with the rest of their words; neighbours are joined
-    if only a space, bracket or mark lies between them."""
+    if only a space, bracket or mark lies between them, up to ``longest`` characters."""
     start = end = -1
     for m in _SIGNS.finditer(text):
         if m.start() < end:
@@ -38,7 +39,7 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
             left -= 1
         while right < min(len(text), m.end() + REACH) and not text[right].isspace():
             right += 1
-        if start >= 0 and left - end <= 1 and right - start <= LONGEST_STRETCH:
+        if start >= 0 and left - end <= 1 and right - start <= longest:
             end = right
             continue
         if start >= 0:
@@ -72,7 +73,7 @@ def fit(documents: DataFrame, most: int = TRAINING_STRETCHES) -> Weights:
         # No more than the first of each kind can be chosen, so the rest stay here.
         first: dict[int, dict[str, int]] = {kind: {} for kind in range(-1, len(KINDS))}
         for batch in batches:
-            for stretch in {t[a:b] for t in batch["text"] for a, b in stretches(t)}:
+            for stretch in {t[a:b] for t in batch["text"] for a, b in stretches(t, LONGEST_EXAMPLE)}:
                 order = xxhash.xxh64_intdigest(stretch.encode()) >> 1
                 for kind in {kind for _, kind, _ in pattern_spans(stretch)} or {-1}:
                     first[kind][stretch] = order
@@ -98,12 +99,12 @@ def personal_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]
     """The spans with a fixed form, and those together with what the model adds beside them."""
     base = pattern_spans(text)
     every, at = list(base), 0
-    for start, end in stretches(text):
-        while at < len(base) and base[at][2] <= start:
-            at += 1
-        near = [s for s in base[at:] if s[0] < end] if at < len(base) and base[at][0] < end else []
+    for start, end in stretches(text, len(text)):
         for a, kind, b in decode(text[start:end], weights):
-            if all(b + start <= s[0] or s[2] <= a + start for s in near):
+            while at < len(base) and base[at][2] <= a + start:
+                at += 1
+            near = base[at : bisect_left(base, (b + start,), at)]
+            if all(s[2] <= a + start for s in near):
                 every.append((a + start, kind, b + start))
     return base, sorted(every)
 

@@ -7,7 +7,9 @@ boundaries and kinds are chosen together by dynamic programming."""
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -47,37 +49,58 @@ def possible_kinds(span: str) -> list[int]:
     return [kind for kind, fit in enumerate(fits) if fit]
 
 
+def token_borders(text: str) -> tuple[array, array]:
+    """Where the tokens of a text start and end."""
+    starts, ends = array("q"), array("q")
+    for m in _TOKEN.finditer(text):
+        starts.append(m.start())
+        ends.append(m.end())
+    return starts, ends
+
+
+def segments(text: str, starts: array, ends: array) -> Iterator[tuple[int, int, int, list[str]]]:
+    """All segments by their first token: token indexes, kind and features."""
+    for i, start in enumerate(starts):
+        for j in range(i, min(i + LONGEST, len(starts))):
+            kinds = possible_kinds(text[start : ends[j]])
+            if j == i:
+                kinds = [-1, *kinds]
+            if kinds:
+                features = segment_features(text, start, ends[j])
+                for kind in kinds:
+                    yield i, j + 1, kind, features
+
+
+def score_of(kind: int, features: list[str], weights: Weights) -> float:
+    return sum(weights.get((kind, f), 0.0) for f in features)
+
+
 class Stretch:
-    """A stretch of text with all its segments: token indexes and features."""
+    """A stretch of text with all its segments."""
 
     def __init__(self, text: str):
-        self.tokens = [m.span() for m in _TOKEN.finditer(text)]
-        self.segments = []
-        for i, (start, _) in enumerate(self.tokens):
-            for j in range(i, min(i + LONGEST, len(self.tokens))):
-                kinds = possible_kinds(text[start : self.tokens[j][1]])
-                if j == i:
-                    kinds = [-1, *kinds]
-                if kinds:
-                    features = segment_features(text, start, self.tokens[j][1])
-                    self.segments += [(i, j + 1, kind, features) for kind in kinds]
+        self.starts, self.ends = token_borders(text)
+        self.segments = list(segments(text, self.starts, self.ends))
 
     def scores(self, weights: Weights) -> list[float]:
-        return [sum(weights.get((kind, f), 0.0) for f in features) for _, _, kind, features in self.segments]
+        return [score_of(kind, features, weights) for _, _, kind, features in self.segments]
 
 
 def decode(text: str, weights: Weights) -> list[Span]:
-    """The entities of the segmentation with the highest score."""
-    stretch = Stretch(text)
-    best: list[tuple[float, tuple | None]] = [(0.0, None)] + [(-np.inf, None)] * len(stretch.tokens)
-    for (i, j, kind, _), score in zip(stretch.segments, stretch.scores(weights), strict=True):
-        if best[i][0] + score > best[j][0]:
-            best[j] = (best[i][0] + score, (i, kind))
-    found, at = [], len(stretch.tokens)
+    """The entities of the segmentation with the highest score. Segments are scored as they
+    come up and not kept, so the text can be long."""
+    starts, ends = token_borders(text)
+    n = len(starts)
+    best, length, kinds = array("d", [0.0]) + array("d", [-np.inf]) * n, array("b", [0]) * (n + 1), array("b", [-1]) * (n + 1)
+    for i, j, kind, features in segments(text, starts, ends):
+        score = best[i] + score_of(kind, features, weights)
+        if score > best[j]:
+            best[j], length[j], kinds[j] = score, j - i, kind
+    found, at = [], n
     while at:
-        i, kind = best[at][1]
-        if kind >= 0:
-            found.append((stretch.tokens[i][0], kind, stretch.tokens[at - 1][1]))
+        i = at - length[at]
+        if kinds[at] >= 0:
+            found.append((starts[i], kinds[at], ends[at - 1]))
         at = i
     return found[::-1]
 
@@ -89,14 +112,14 @@ def train(examples: list[tuple[str, list[Span]]]) -> Weights:
     ready = []
     for text, spans in examples:
         stretch = Stretch(text)
-        starts, ends = {s: i for i, (s, _) in enumerate(stretch.tokens)}, {e: i + 1 for i, (_, e) in enumerate(stretch.tokens)}
+        starts, ends = {s: i for i, s in enumerate(stretch.starts)}, {e: i + 1 for i, e in enumerate(stretch.ends)}
         if all(s in starts and e in ends and ends[e] - starts[s] <= LONGEST for s, _, e in spans):
             gold = {(starts[s], ends[e], kind) for s, kind, e in spans}
             inside = {t for i, j, _ in gold for t in range(i, j)}
-            ready.append((stretch, gold | {(t, t + 1, -1) for t in range(len(stretch.tokens)) if t not in inside}))
+            ready.append((stretch, gold | {(t, t + 1, -1) for t in range(len(stretch.starts)) if t not in inside}))
     for nth in range(ROUNDS):
         for stretch, gold in ready:
-            scores, n = stretch.scores(weights), len(stretch.tokens)
+            scores, n = stretch.scores(weights), len(stretch.starts)
             ahead, behind = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
             ahead[0] = behind[n] = 0
             for (i, j, _, _), score in zip(stretch.segments, scores, strict=True):

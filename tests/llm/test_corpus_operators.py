@@ -103,6 +103,14 @@ def test_rare_personal_data_is_learnt_among_many_other_numbers(spark):
     assert personal.personal_spans(texts[1234], weights) == ([], [])
 
 
+def test_long_lists_of_numbers_are_searched_without_gaps():
+    # Made-up phone numbers, and a model that knows no other form than theirs.
+    numbers = [f"(555) 01{i:02d} {70000 + 37 * i}" for i in range(90)]
+    text = " ".join(numbers)
+    base, spans = personal.personal_spans(text, {(personal.KINDS.index("phone"), "shape (9) 9 9"): 5.0})
+    assert base == [] and [text[a:b] for a, _, b in spans] == numbers
+
+
 def test_sketches_count_what_differs(spark):
     texts = [(None, ""), ("a b\nc d", "a b\nc d"), (LONG, LONG + " tail"), (LONG, "other\ntext"), ("x\ny\nz", "x\ny\nq")]
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(texts)], "i int, a string, b string")
