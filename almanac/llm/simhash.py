@@ -165,9 +165,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, di
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest doc_id of their near-duplicate group."""
-    kept = near_duplicates(documents, shingle_words, distance).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept.distinct(), "doc_id", "left_semi")
+    """The documents with the smallest doc_id of their near-duplicate group, one row of each.
+    Rows without a doc_id all stay, since none of them can be told to be the first."""
+    single = one_row_each(documents)
+    later = near_duplicates(single, shingle_words, distance).where("doc_id <> component_id").select("doc_id")
+    return single.join(later, "doc_id", "left_anti").select(documents.columns)
+
+
+def one_row_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with the smallest row of each repeated doc_id, and all rows without one."""
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return documents
+    rows = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*documents.columns)).alias("row"))
+    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns).union(rows.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

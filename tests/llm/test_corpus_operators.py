@@ -262,3 +262,9 @@ def test_stages_keep_columns(documents, empty, stage):
 def test_unlabelled_documents_with_letters_are_readable(documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in pipeline_stages.readable(unlabelled).collect()} == set(range(3, 10))
+
+
+def test_near_copies_keep_one_row_of_an_id_and_rows_without_one(spark):
+    rows = [("a b c d", 1), ("a b c d", 1), ("a b c d", 2), ("other words here", 3), ("x y z", None), ("x y z", None)]
+    kept = pipeline_stages.without_near_copies(spark.createDataFrame(rows, "text string, doc_id long"))
+    assert sorted(map(tuple, kept.collect())) == sorted([rows[0], *rows[3:]])
