@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.segmentation import Vocabulary, parts
+from almanac.llm.segmentation import Vocabulary, bare
 from almanac.llm.tokens import tokenizer_file
 from almanac.llm.worker_memory import kept
 from almanac.session import read_table
@@ -45,14 +45,13 @@ class LanguageModel:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, 0 for words without letters."""
-        cut = [parts(w) for w in words]
+        cut = [bare(w) for w in words]
         total = np.zeros((len(words), len(self.languages)))
-        if found := dict.fromkeys(chain.from_iterable(cut)):
+        if found := dict.fromkeys(filter(None, cut)):
             vocabulary = Vocabulary.shared(self.path)
             scores = vocabulary.lattice(list(found)).log_probability(vocabulary.scaled(self.probability))
             row = dict(zip(found, range(len(found)), strict=True))
-            used = np.fromiter(map(row.__getitem__, chain.from_iterable(cut)), np.int64)
-            np.add.at(total, np.repeat(np.arange(len(cut)), [len(x) for x in cut]), scores[used])
+            total[[i for i, w in enumerate(cut) if w]] = scores[[row[w] for w in cut if w]]
         return total
 
     def score_texts(self, texts: list[str]) -> np.ndarray:
@@ -127,14 +126,16 @@ def _expected_counts(path: str, languages: list[str], probability: np.ndarray):
                 k = languages.index(lang)
                 uses = Counter()
                 for word, n in zip(rows["word"], rows["n"], strict=True):
-                    for part in parts(word):
-                        uses[part] += n
+                    if own := bare(word):
+                        uses[own] += n
                 if not uses:
                     continue
                 own, lattice = scaled[:, [k]], vocabulary.lattice(list(uses))
-                alpha, beta = lattice.forward(own)[:, 0], lattice.backward(own)[:, 0]
+                alpha, factor = lattice.forward(own)
+                alpha, beta, factor = alpha[:, 0], lattice.backward(own, factor)[:, 0], factor[:, 0]
                 weight = np.repeat(np.array(list(uses.values())) / alpha[lattice.last], lattice.lengths + 1)
                 share = alpha[lattice.start] * own[lattice.piece, 0] * beta[lattice.end] * weight[lattice.end]
+                share *= np.exp(factor[lattice.start] - factor[lattice.end])
                 total = np.bincount(lattice.piece, share, len(own))
                 used = np.flatnonzero(total)
                 yield pd.DataFrame({"piece": used, "lang": k, "n": total[used]})

@@ -9,8 +9,8 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 WORD_START = "▁"
-#: Longer words are scored in parts of so many characters.
-LONGEST_PART = 48
+#: Sums are brought back into range after so many characters of a word.
+RESCALED = 32
 #: Probability of a character that no piece covers, in any language.
 UNKNOWN = 1e-9
 #: Each character multiplies probabilities by this much, which keeps them in range.
@@ -37,28 +37,38 @@ class Lattice:
         self.by_end = np.split(order, np.searchsorted(depth[self.end][order], np.arange(1, lengths.max(initial=1))))[1:]
         self.at = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
 
-    def forward(self, probability: np.ndarray) -> np.ndarray:
-        """For each position and language, the summed probability of all ways to reach it."""
+    def forward(self, probability: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position and language, the summed probability of all ways to reach it,
+        divided by a factor that keeps it in range, and the log of that factor."""
         alpha = np.zeros((self.last[-1] + 1, probability.shape[1]))
+        factor = np.zeros_like(alpha)
         alpha[self.first] = 1
-        for at, pieces in zip(self.at, self.by_end, strict=True):
-            alpha[at] = alpha[at - 1] * (UNKNOWN * SCALE)
-            _add(alpha, self.end[pieces], alpha[self.start[pieces]] * probability[self.piece[pieces]])
-        return alpha
-
-    def backward(self, probability: np.ndarray) -> np.ndarray:
+        for depth, (at, pieces) in enumerate(zip(self.at, self.by_end, strict=True), 1):
+            start, end = self.start[pieces], self.end[pieces]
+            one, ways = alpha[at - 1] * (UNKNOWN * SCALE), alpha[start] * probability[self.piece[pieces]]
+            if depth > RESCALED:
+                factor[at] = factor[at - 1] + (np.log(alpha[at - 1]) if depth % RESCALED == 1 else 0)
+                one *= np.exp(factor[at - 1] - factor[at])
+                ways *= np.exp(factor[start] - factor[end])
+            alpha[at] = one
+            _add(alpha, end, ways)
+        return alpha, factor
+
+    def backward(self, probability: np.ndarray, factor: np.ndarray) -> np.ndarray:
         """For each position and language, the summed probability of all ways from it to its
-        word's end."""
+        word's end, multiplied by the position's factor and divided by the end's."""
         beta = np.zeros((self.last[-1] + 1, probability.shape[1]))
         beta[self.last] = 1
         for at, pieces in zip(reversed(self.at), reversed(self.by_end), strict=True):
-            beta[at - 1] += beta[at] * (UNKNOWN * SCALE)
-            _add(beta, self.start[pieces], beta[self.end[pieces]] * probability[self.piece[pieces]])
+            start, end = self.start[pieces], self.end[pieces]
+            beta[at - 1] += beta[at] * (UNKNOWN * SCALE) * np.exp(factor[at - 1] - factor[at])
+            _add(beta, start, beta[end] * probability[self.piece[pieces]] * np.exp(factor[start] - factor[end]))
         return beta
 
     def log_probability(self, probability: np.ndarray) -> np.ndarray:
         """For each word and language, the log of the sum over all its segmentations."""
-        return np.log(self.forward(probability)[self.last]) - self.lengths[:, None] * np.log(SCALE)
+        alpha, factor = self.forward(probability)
+        return np.log(alpha[self.last]) + factor[self.last] - self.lengths[:, None] * np.log(SCALE)
 
 
 def _add(to: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
@@ -96,10 +106,7 @@ class Vocabulary:
         return Lattice(self, words)
 
 
-def parts(word: str) -> list[str]:
-    """A word without the punctuation around it, in parts of bounded length; none if it has
-    no letter."""
+def bare(word: str) -> str:
+    """A word without the punctuation around it; empty if it has no letter."""
     word = word.strip(".,;:!?\"'()[]{}<>|-_*#/")
-    if not any(map(str.isalpha, word)):
-        return []
-    return [word[i : i + LONGEST_PART] for i in range(0, len(word), LONGEST_PART)]
+    return word if any(map(str.isalpha, word)) else ""

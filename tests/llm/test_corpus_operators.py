@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from almanac.llm import chat, components, language, lines, mixing, packing, passages, personal, personal_patterns, pipeline_stages, simhash, sketches, tokens, topk
+from almanac.llm import chat, components, language, lines, mixing, packing, passages, personal, personal_patterns, pipeline_stages, segmentation, simhash, sketches, tokens, topk
 
 LONG = " ".join(f"word{i % 977}x{i % 13}" for i in range(9000))
 PASSAGE = " ".join(f"shared{i}" for i in range(60))
@@ -206,6 +206,25 @@ def test_words_in_earlier_windows_go(documents, empty):
     assert passages.factored(empty).count() == 0
 
 
+def test_long_words_count_all_their_segmentations():
+    vocabulary = segmentation.Vocabulary.shared(tokens.tokenizer_file("piece_bpe_32k.model"))
+    probability = np.random.default_rng(5).dirichlet(np.ones(len(vocabulary.pieces)), 2).T
+    words = ["garden", "thehouseandthegarden" * 9, "\u16a0" * 150]
+    lattice, scaled = vocabulary.lattice(words), vocabulary.scaled(probability)
+    found = dict(zip(vocabulary.pieces, probability, strict=True))
+    for word, got in zip(words, lattice.log_probability(scaled), strict=True):
+        marked = segmentation.WORD_START + word
+        sums = [np.zeros(2)]
+        for end in range(1, len(marked) + 1):
+            ways = [sums[end - 1] + np.log(segmentation.UNKNOWN)]
+            ways += [sums[i] + np.log(found[marked[i:end]]) for i in range(max(0, end - 40), end) if marked[i:end] in found]
+            sums.append(np.logaddexp.reduce(ways))
+        assert got == pytest.approx(sums[-1])
+    alpha, factor = lattice.forward(scaled)
+    whole = lattice.backward(scaled, factor)[lattice.first]
+    assert whole == pytest.approx(alpha[lattice.last])
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up sentences in two languages.
     said = {"en": "the house and the garden are green with trees", "de": "das haus und der garten sind voller schöner bäume"}
