@@ -47,21 +47,22 @@ def _targets(batches: DataFrame) -> list[str]:
 
 
 def replace_latest_tables(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Write each target's batches in batch_id order to ``<target>_latest``, each write
-    replacing rows and schema. Only the last batch survives a replace, so each target
-    is written once with its highest batch; the rows keep batch_id and row_no so the
-    table shows which batch it holds. Returns all latest tables' contents."""
-    last = batches.groupBy("target_table").agg(F.max("batch_id").alias("batch_id"))
-    latest_rows = batches.join(last, ["target_table", "batch_id"], "left_semi")
-    targets = _targets(batches)
-    with stage_partitioned(latest_rows, "target_table", "latest-stage") as staged:
+    """Replace ``<target>_latest``, rows and schema, with each of the target's batches in
+    batch_id order. A target's rows are written once, and its latest table is switched from
+    batch to batch. They keep batch_id and row_no, so the table shows which batch it holds.
+    Returns all latest tables' contents."""
+    turns: dict[str, list[int]] = {}
+    for target, batch in batches.select("target_table", "batch_id").distinct().orderBy("target_table", "batch_id").collect():
+        turns.setdefault(target, []).append(batch)
+    columns = ["batch_id", "row_no", *BATCH_FRAME]
+    with stage_partitioned(batches.select("target_table", *columns), "target_table", "latest-stage") as staged:
 
         def replace(target: str) -> None:
-            rows = staged.where(F.col("target_table") == F.lit(target)).select("batch_id", "row_no", *BATCH_FRAME)
-            warehouse.replace(rows, f"{target}_latest")
+            rows = staged.where(F.col("target_table") == F.lit(target)).select(*columns, F.col("batch_id").cast("string").alias("_key"))
+            warehouse.replace_in_turn([rows], f"{target}_latest", "_key", [(batch, 0) for batch in turns[target]], columns)
 
-        for_each_table(replace, targets)
-    return _union_tables(warehouse, [(t, f"{t}_latest") for t in targets])
+        for_each_table(replace, turns)
+    return _union_tables(warehouse, [(t, f"{t}_latest") for t in turns])
 
 
 def _union_tables(warehouse: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:

@@ -25,7 +25,7 @@ from almanac.streaming.sources import read_stream
 
 from almanac.sources import staged_csv
 from almanac.sources.staged_csv import FAILURES_DDL, FAILURES_TABLE
-from almanac.warehouse import Warehouse, for_each_table, load_log_rows
+from almanac.warehouse import VERSION, Warehouse, for_each_table, load_log_rows
 
 PERMANENT_DDL = (
     "target_table STRING, object_key STRING, staged_at TIMESTAMP_NTZ, record_no INT, dt STRING, visit_id BIGINT, "
@@ -112,7 +112,7 @@ def permanent_contents(warehouse: Warehouse) -> DataFrame | None:
     names = [
         t.name
         for t in spark.catalog.listTables(warehouse.database)
-        if not t.isTemporary and not t.name.endswith(("_latest", "_history")) and t.name != FAILURES_TABLE
+        if not t.isTemporary and not t.name.endswith(("_latest", "_history", VERSION)) and t.name != FAILURES_TABLE
     ]
     out = None
     for name in sorted(names):

@@ -1,10 +1,11 @@
-"""Tables in a warehouse database: latest-batch tables, append-only permanent tables
-and load logs.
+"""Tables in a warehouse database: latest-batch tables, append-only tables and load logs.
 
 A ``Warehouse`` is a Spark database with an explicit location in a shared folder.
-Latest tables are replaced whole (rows and schema); permanent tables are created once
-from a definition and then only appended to, by column position; the load log is an
-append-only table with a fixed five-column schema.
+A latest table is replaced whole (rows and schema): its rows are written to a new version, and its
+name, a view, is then switched to that version in one step of the catalog, so readers find
+the old table or the new one and never none. Other tables are created once from a definition
+and then only appended to, by column position; the load log is an append-only table with a
+fixed five-column schema.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.profiling import spark_ddl
@@ -24,6 +25,8 @@ from almanac.session import new_run_dir
 
 LOAD_LOG_DDL = "job STRING, updated_by STRING, updated_date DATE, started TIMESTAMP_NTZ, finished TIMESTAMP_NTZ"
 EXTRACT_TABLE_DDL = "dt STRING, visit_id BIGINT, date_name STRING"
+#: Ends the names of tables that hold one version of a latest table.
+VERSION = "_version"
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -68,6 +71,11 @@ def checked_identifier(name: str) -> str:
     return name.lower()
 
 
+def text_literal(value: str) -> str:
+    """``value`` as a SQL text literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     """A database of tables rooted at ``location``."""
 
@@ -75,9 +83,9 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = checked_identifier(database or f"almanac_{uuid.uuid4().hex[:12]}")
+        self._versions: dict[str, list[list[str]]] = {}  # those made here, by latest table and replacement
         if create:
-            location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {text_literal(self.location)}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -98,15 +106,48 @@ class Warehouse:
 
     def in_session(self, spark: SparkSession) -> Warehouse:
         """The same warehouse used from another session, such as a micro-batch's."""
-        return Warehouse(spark, self.location, self.database, create=False)
+        same = Warehouse(spark, self.location, self.database, create=False)
+        same._versions = self._versions
+        return same
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Give ``table`` ``df``'s rows and schema. They are written to a new table that
-        takes the old one's name afterwards, so a failed write leaves the old rows."""
-        fresh = self.name(f"{table}_{uuid.uuid4().hex[:8]}")
-        df.write.format("parquet").saveAsTable(fresh)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name(table)}")
+        """Give ``table`` ``df``'s rows and schema. A stop before the switch leaves the old ones."""
+        version = self.add_version(df, table)
+        self.switch(table, f"SELECT * FROM {version}")
+        self._drop_old_versions(table, [version])
+
+    def replace_in_turn(
+        self, frames: Iterable[DataFrame], table: str, key: str, turns: Iterable[tuple[object, int]], columns: Iterable[str]
+    ) -> None:
+        """Replace ``table`` once for each of ``turns``, (value, frame) pairs: with ``columns`` of the
+        rows of that frame (counted from 0) that have the value in the text column ``key``. Each
+        frame is written once; each replacement is a switch."""
+        versions, shown = [self.add_version(df, table, key) for df in frames], ", ".join(f"`{c}`" for c in columns)
+        for value, frame in turns:
+            self.switch(table, f"SELECT {shown} FROM {versions[frame]} WHERE `{key}` = {text_literal(str(value))}")
+        self._drop_old_versions(table, versions)
+
+    def add_version(self, df: DataFrame, table: str, by: str | None = None) -> str:
+        """Write ``df`` as a version of ``table``, in a folder for each value of the column ``by``
+        if given, and return the version's name. No reader sees it before `switch`."""
+        version = self.name(f"{table}_{uuid.uuid4().hex[:8]}{VERSION}")
+        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.format("parquet").saveAsTable(version)
+        return version
+
+    def switch(self, table: str, query: str) -> None:
+        """Make the view ``table`` show ``query``."""
+        how = "ALTER" if self.exists(table) else "CREATE"
+        self.spark.sql(f"{how} VIEW {self.name(table)} AS {query}")
+
+    def _drop_old_versions(self, table: str, current: list[str]) -> None:
+        """Drop what was replaced through this object before the last time, so that readers of the
+        table before the current one can finish. Versions of other runs are never dropped."""
+        made = self._versions.setdefault(self.name(table), [])
+        made.append(current)
+        while len(made) > 2:
+            for version in made.pop(0):
+                self.spark.sql(f"DROP TABLE IF EXISTS {version}")
 
     def create_if_absent(self, table: str, columns: list[tuple[str, str]]) -> bool:
         """Create an empty table from ``(name, warehouse type)`` pairs unless it exists.
@@ -156,12 +197,13 @@ def load_log_entry(
     return spark.createDataFrame([(job, updated_by, day, started, finished)], LOAD_LOG_DDL)
 
 
-def load_log_rows(df: DataFrame, job: str, updated_by: str, started: dt.datetime, finished: dt.datetime) -> DataFrame:
-    """One load-log row per row of ``df`` (for example per published batch)."""
+def load_log_rows(df: DataFrame, job: str, updated_by: str, started: dt.datetime, finished: dt.datetime, *more: Column) -> DataFrame:
+    """One load-log row per row of ``df`` (for example per published batch), with ``more`` columns."""
     return df.select(
         F.lit(job).alias("job"),
         F.lit(updated_by).alias("updated_by"),
         F.lit(finished.date()).alias("updated_date"),
         F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz").alias("started"),
         F.lit(finished.isoformat(sep=" ")).cast("timestamp_ntz").alias("finished"),
+        *more,
     )

@@ -9,7 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from almanac.loads import Load, load_state
 from almanac.operators import publishing
 from almanac.operators.publishing import PublishError
 from almanac.plans.profiles import BATCH_FRAME
@@ -183,21 +185,92 @@ def test_reordered_columns_are_refused_before_writing(spark):
     assert _state(wh, "t") == (1, 1, 1)
 
 
-def test_restartable_publish_converges(spark):
-    wh = Warehouse.fresh(spark, "restart-test")
-    frame = spark.createDataFrame([(1.0, "a"), (2.0, "NA"), (3.0, "c")], "id double, note string")
-    # A load that stopped after its permanent append, before its log row.
-    typed = publishing.replace_latest_step(wh, frame, "loads", 400)
-    publishing.append_permanent_step(wh, "loads", typed, "load-1")
-    for _ in range(2):
-        publishing.restartable_publish(wh, frame, "loads", "load-1", clock=_clock)
-    state = publishing.load_state(wh, "loads").collect()
-    assert [(r.load_id, r.latest_rows, r.permanent_rows, r.log_rows, r.consistent) for r in state] == [
-        ("load-1", 3, 3, 1, True)
-    ]
-    publishing.restartable_publish(wh, frame, "loads", "load-2", clock=_clock)
-    state = {r.load_id: (r.permanent_rows, r.log_rows) for r in publishing.load_state(wh, "loads").collect()}
-    assert state == {"load-1": (3, 1), "load-2": (3, 1)}
+class Stopped(RuntimeError):
+    """Raised by the test in place of a step of a load."""
+
+
+STEPS = ("add_version", "switch", "create_with_ddl_if_absent", "append_positional")
+
+
+def _contents(wh: Warehouse, table: str) -> list:
+    tables = [wh.read(t).drop("job") for t in (table, f"{table}_latest", f"{table}_history")]
+    return [(t.schema, sorted(map(repr, t.collect()))) for t in tables]
+
+
+def _publish_batches(wh: Warehouse, rows, table: str, load_id: str | None = None) -> None:
+    targeted = rows.withColumn("target", F.lit(table))
+    publishing.publish_batches(wh, targeted, ["id", "note"], "target", "batch", clock=_clock, targets=[table], load_id=load_id)
+
+
+def _publish_frame(wh: Warehouse, rows, table: str, load_id: str | None = None) -> None:
+    publishing.publish_frame(wh, rows.where("batch = 2").select("id", "note"), table, clock=_clock, load_id=load_id)
+
+
+@pytest.mark.parametrize(("publish", "load_id"), [(_publish_batches, None), (_publish_frame, "load-2")])
+def test_a_load_stopped_at_any_write_and_run_again_equals_one_clean_run(spark, monkeypatch, publish, load_id):
+    new = spark.createDataFrame([(2, 1.0, "a"), (2, 2.0, "NA"), (3, 3.5, "does not fit"), (4, 4.0, "d")], "batch int, id double, note string")
+    tables, wh = [f"t{i}" for i in range(12)], Warehouse.fresh(spark, "stopped")
+    old = spark.createDataFrame([(t, 1, 7.0, "old") for t in ("clean", *tables)], "target string, batch int, id double, note string")
+    publishing.publish_batches(wh, old, ["id", "note"], "target", "batch", clock=_clock)
+    publish(wh, new, "clean")
+    for stop, table in enumerate(tables):
+        writes = iter(range(stop))
+
+        def counted(step):
+            def call(*args, **kwargs):
+                if next(writes, None) is None:
+                    raise Stopped
+                return step(*args, **kwargs)
+
+            return call
+
+        with monkeypatch.context() as patch:
+            for name in STEPS:
+                patch.setattr(Warehouse, name, counted(getattr(Warehouse, name)))
+            try:
+                publish(wh, new, table, load_id)
+            except Stopped:
+                assert [r.note for r in wh.read(table).collect()] == ["old"]  # nothing of a stopped load shows
+            else:
+                assert stop >= 4
+                break
+        publish(wh, new, table, load_id)
+        assert _contents(wh, table) == _contents(wh, "clean"), f"stopped after {stop} writes"
+    else:
+        raise AssertionError("the load never ended")
+    if load_id:  # a committed load is not loaded again
+        publish(wh, new, table, load_id)
+    assert _contents(wh, table) == _contents(wh, "clean")
+
+
+def test_a_stopped_first_load_does_not_set_the_types(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "first-load")
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Load, "commit", stop)
+        with pytest.raises(Stopped):
+            publishing.publish_frame(wh, spark.createDataFrame([(1.0,)], "id double"), "t", clock=_clock)
+    publishing.publish_frame(wh, spark.createDataFrame([(1.5,)], "id double"), "t", clock=_clock)
+    assert [r.id for r in wh.read("t").collect()] == [Decimal("1.5000")]
+    state = load_state(wh, "t").collect()
+    assert [(r.latest_rows, r.permanent_rows, r.stated_rows, r.log_rows, r.consistent) for r in state] == [(1, 1, 1, 1, True)]
+
+
+def test_every_batch_replaces_the_latest_table(spark, monkeypatch):
+    rows = spark.createDataFrame([("t", b, float(b), "x") for b in (2, 10, 9)] + [("t", 9, 9.5, "y")], "target string, batch int, id double, note string")
+    wh, shown, switch = Warehouse.fresh(spark, "turns"), [], Warehouse.switch
+
+    def watched(self, table, query):
+        switch(self, table, query)
+        if table == "t_latest":
+            shown.append(sorted(str(r.id) for r in self.read(table).collect()))
+
+    monkeypatch.setattr(Warehouse, "switch", watched)
+    publishing.publish_batches(wh, rows, ["id", "note"], "target", "batch", clock=_clock)
+    assert shown == [["2"], ["10"]]  # batch 9 does not fit the permanent type
 
 
 def _reasons_model(batches: pd.DataFrame) -> set:
