@@ -29,8 +29,10 @@ _PAGE_ID = "urn:page:"
 def page_dictionary(pages: DataFrame) -> bytes | None:
     """A Zstandard dictionary for archives of pages like these; null if there are too few. It only
     changes how small archives get."""
-    sample = pages.where("html <> ''").select(F.left("html", F.lit(SAMPLE_CHARACTERS)).alias("html"), F.xxhash64("page_id").alias("_order"))
-    texts = [r["html"].encode() for r in sample.orderBy("_order", "html").limit(SAMPLE_PAGES).collect()]
+    drawn = pages.where("html <> ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    ids = [r["page_id"] for r in drawn.collect()]
+    sample = pages.where(F.col("page_id").isin(ids)).select(F.left("html", F.lit(SAMPLE_CHARACTERS)).alias("html")).limit(SAMPLE_PAGES)
+    texts = [r["html"].encode() for r in sample.collect() if r["html"]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too short pages to learn from
