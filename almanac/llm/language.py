@@ -14,12 +14,14 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.segmentation import Vocabulary, bare
 from almanac.llm.tokens import tokenizer_file
-from almanac.llm.worker_memory import kept
+from almanac.llm.worker_memory import RecentWords, in_groups, kept
 from almanac.session import read_table
 
 UNDETERMINED = "und"
@@ -28,9 +30,10 @@ TRAINING_DOCUMENTS = 400
 ROUNDS = 3
 #: Pieces that a language never uses count as seen so often.
 UNSEEN = 0.05
-#: Words whose scores a Python worker keeps, at about 200 bytes each.
-CACHED_WORDS = 500_000
-TEXTS_AT_ONCE = 512
+#: Bytes that a Python worker's cache of word scores takes at most, roughly, and each word's share.
+CACHE_BYTES, _WORD_BYTES = 100 << 20, 250
+#: Characters of the texts, and words, that are scored at once.
+_CHARACTERS_AT_ONCE, _WORDS_AT_ONCE = 4_000_000, 20_000
 
 
 @dataclass
@@ -55,20 +58,20 @@ class LanguageModel:
         return total
 
     def score_texts(self, texts: list[str]) -> np.ndarray:
-        """Log probability of each whole text in each language."""
-        known, held = kept(f"scores of {self.name}", lambda: ({}, [np.zeros((0, len(self.languages)))]))
-        split = [text.lower().split() for text in texts]
-        new = list(set().union(*split) - known.keys())
-        table = np.concatenate([held[0], self.score_words(new)]) if new else held[0]
-        row = dict(zip(new, range(len(held[0]), len(table)), strict=True))
-        if len(table) <= CACHED_WORDS:
-            known.update(row)
-            held[0] = table
-            row = known
-        else:
-            row |= {w: known[w] for w in set().union(*split) - row.keys()}
-        find = row.__getitem__
-        return np.array([table[np.fromiter(map(find, words), np.int64, len(words))].sum(axis=0) for words in split])
+        """Log probability of each whole text, which must hold a word, in each language."""
+        scores = kept(f"scores of {self.name}", lambda: RecentWords(self._packed_scores, CACHE_BYTES // _WORD_BYTES))
+        totals = [np.zeros((0, len(self.languages)))]
+        for group in in_groups(texts, _CHARACTERS_AT_ONCE):
+            words = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(group, pa.large_string())))
+            coded = words.flatten().dictionary_encode()
+            table = np.frombuffer(b"".join(scores(coded.dictionary.to_pylist()))).reshape(-1, len(self.languages))
+            starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+            totals.append(np.add.reduceat(table[coded.indices.to_numpy()], starts))
+        return np.concatenate(totals)
+
+    def _packed_scores(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            yield from map(np.ndarray.tobytes, self.score_words(words[at : at + _WORDS_AT_ONCE]))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability; ``und``
@@ -150,11 +153,8 @@ def guess(text: str, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        out = [pd.DataFrame({"lang_pred": [], "score": []}, dtype=object)]
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            language, score = model.predict(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
-            out.append(pd.DataFrame({"lang_pred": language, "score": score}))
-        return pd.concat(out[1:] or out)
+        language, score = model.predict(texts.tolist())
+        return pd.DataFrame({"lang_pred": pd.Series(language, dtype=object), "score": score})
 
     return predict(text)
 

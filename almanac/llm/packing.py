@@ -21,8 +21,6 @@ from almanac.session import read_table
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
-#: Texts that a Python worker tokenises at once.
-TEXTS_AT_ONCE = 256
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -39,15 +37,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
         encoder = WordEncoder.shared(tokenizer_path)
         end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * length
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at : at + TEXTS_AT_ONCE]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist()), strict=True):
-                    ids += end
-                    for i in range(0, len(ids), step):
-                        piece = ids[i : i + step]
-                        rows.append((doc_id, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            rows = []
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+                ids += end
+                for i in range(0, len(ids), step):
+                    piece = ids[i : i + step]
+                    rows.append((doc_id, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.where("doc_id is not null").mapInPandas(cut, _PIECES)

@@ -1,17 +1,32 @@
-"""Token ids of whole texts from a public vocabulary file, through a cache of words."""
+"""Token ids of whole texts from a public vocabulary file, word by word."""
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from almanac.llm.worker_memory import kept
+from almanac.llm.worker_memory import RecentWords, in_groups, kept
 
-#: Words whose ids a Python worker keeps, at about 200 bytes each. Further words are
-#: encoded whenever they occur, so the ids never depend on this number.
-CACHED_WORDS = 700_000
+#: Bytes that a Python worker's cache of words takes at most, roughly. New words push out those
+#: that haven't occurred for long, so the ids never depend on this number.
+CACHE_BYTES = 160 << 20
+#: What a word takes in it, with its ids.
+_WORD_BYTES = 190
+#: Characters of the texts that are encoded at once; a longer text is on its own.
+_CHARACTERS_AT_ONCE = 8_000_000
+_MARKS = ".,"
+#: Letters and perhaps a mark, which the tokenizer always takes apart. One capital is left out, since
+#: it becomes a letter and an accent, which the tokenizer joins to the mark.
+_MARKED = r"^\p{L}+[.,]?$"
+_DOTTED_CAPITAL = "İ"
+#: Plain words that are encoded as one text.
+_WORDS_AT_ONCE = 500
 
 
 def tokenizer_file(name: str) -> str:
@@ -19,40 +34,75 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Sequences:
+    """Sequences of ids, one after another."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray):
+        self.ids, self.lengths, self.ends = ids, lengths, np.cumsum(lengths)
+
+    def joined(self, chosen: np.ndarray, size: int) -> _Sequences:
+        """New sequences, each made of the next ``size`` of the ``chosen`` ones."""
+        lengths = self.lengths[chosen]
+        ends = np.cumsum(lengths)
+        moved = np.repeat(self.ends[chosen] - ends, lengths)
+        return _Sequences(self.ids[np.arange(len(moved)) + moved], lengths.reshape(-1, size).sum(axis=1))
+
+
 class WordEncoder:
     """Ids of texts for vocabularies whose tokens never cross a space or line feed and
-    drop both, so that a text's ids are its words' ids one after another. Most words of a
-    corpus recur, and an upper-case or punctuated form reuses its plain word."""
+    drop both, so that a text's ids are its words' ids one after another. Each distinct word is
+    looked up once for many texts, and an upper-case or marked form reuses its plain word."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {"": b""}
-        self.marks = {c: self._encode([c])[0] for c in ".,"}
+        self.word_ids = RecentWords(self._work_out, CACHE_BYTES // _WORD_BYTES)
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
         """One encoder for each file and Python worker, kept between tasks."""
         return kept(f"words of {path}", lambda: cls(path))
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _work_out(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if word.isalpha() and _DOTTED_CAPITAL not in word]
+        found = {}
+        for at in range(0, len(plain), _WORDS_AT_ONCE):
+            found.update(self._plain_ids(plain[at : at + _WORDS_AT_ONCE]))
+        found.update(self._single_ids([word for word in words if word not in found]))
+        return [found[word] for word in words]
+
+    def _single_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return ((word, array("I", e.ids).tobytes()) for word, e in zip(words, encoded, strict=True))
 
-    def _plain(self, word: str) -> tuple[str, bytes]:
-        """The lower-case word without a final mark, and that mark's ids."""
-        stem, mark = (word[:-1], self.marks[word[-1]]) if word[-1] in self.marks else (word, b"")
-        if not stem.isalpha():
-            return word, b""
-        return (stem.lower() if stem.isascii() else stem), mark
+    def _plain_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of words of letters, which cost less as one text."""
+        text = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, owners = array("I", text.ids).tobytes(), np.array(text.word_ids)
+        cuts = [0, *(4 * (np.flatnonzero(np.diff(owners)) + 1)).tolist(), len(ids)]
+        if len(cuts) != len(words) + 1:  # the tokenizer sees other words here
+            return self._single_ids(words)
+        return ((word, ids[start:end]) for word, start, end in zip(words, cuts[:-1], cuts[1:], strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.ids
-        new = {w: self._plain(w) for w in set().union(*split) if w not in known}
-        stems = list({stem for stem, _ in new.values() if stem not in known})
-        found = dict(zip(stems, self._encode(stems), strict=True))
-        found |= {w: (found.get(stem) or known.get(stem, b"")) + mark for w, (stem, mark) in new.items()}
-        if len(known) + len(found) <= CACHED_WORDS:
-            known.update(found)
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-        return [b"".join([known[w] if w in known else found[w] for w in words]) for words in split]
+        for group in in_groups(texts, _CHARACTERS_AT_ONCE):
+            yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        marked = pc.and_not(pc.match_substring_regex(words, _MARKED), pc.match_substring(words, _DOTTED_CAPITAL))
+        stems = pc.if_else(marked, pc.utf8_rtrim(words, _MARKS), words)
+        stems = pc.if_else(pc.and_(marked, pc.string_is_ascii(stems)), pc.ascii_lower(stems), stems).dictionary_encode()
+        ids = self.word_ids([*stems.dictionary.to_pylist(), *_MARKS, ""])
+        # Each word is its stem and a mark, or nothing in the mark's place.
+        marks = np.full(len(words), len(ids) - 1)
+        for i, mark in enumerate(_MARKS):
+            marks[pc.and_(marked, pc.ends_with(words, mark)).to_numpy(zero_copy_only=False)] = len(ids) - 1 - len(_MARKS) + i
+        known = _Sequences(np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        known = known.joined(np.stack([stems.indices.to_numpy(), marks], axis=1).ravel(), 2)
+        found = known.joined(coded.indices.to_numpy(), 1)
+        ends = np.concatenate([[0], found.ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        for start, end in zip(ends[:-1], ends[1:], strict=True):
+            yield found.ids[start:end].tobytes()

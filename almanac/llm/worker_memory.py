@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 Kept = TypeVar("Kept")
@@ -16,3 +16,37 @@ def kept(name: str, make: Callable[[], Kept]) -> Kept:
         _kept.clear()
         _kept[name] = make()
     return _kept[name]
+
+
+class RecentWords:
+    """Values of words, each worked out when it is first needed. About ``most`` words are kept;
+    those that haven't been needed for long make room for new ones and are worked out again."""
+
+    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]], most: int):
+        self.work_out, self.most = work_out, most
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """The value of each of ``words``, no word twice."""
+        if 2 * (len(self.recent) + len(words)) > self.most:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        new = [word for word in words if word not in recent]
+        recent.update((word, older[word]) for word in new if word in older)
+        new = [word for word in new if word not in recent]
+        recent.update(zip(new, self.work_out(new), strict=True))
+        return [recent[word] for word in words]
+
+
+def in_groups(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
+    """``texts`` in lists of so many characters at most; a longer text is on its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > characters:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
