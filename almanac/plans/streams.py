@@ -44,5 +44,5 @@ def staged_publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged_publish.publish_staged_stream(spark, _path(tables_dir, "staged_objects"), schema, wh, f"{run}/checkpoint")
     contents = staged_publish.permanent_contents(wh)
     if contents is None:
-        return spark.createDataFrame([], staged_publish.PERMANENT_DDL).drop("body_sha")
+        return spark.createDataFrame([], staged_publish.PERMANENT_DDL).drop("body_sha", file_sync.DAY)
     return contents.drop("body_sha")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: T.StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``source``: a folder that new files arrive in, or one
     file (``<folder>/<table>.parquet``). A single file is named by a brace glob, which
     lets its folder serve as the base path."""

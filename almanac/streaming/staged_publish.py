@@ -6,7 +6,8 @@ one task), checks its uploads, and then per target keeps only the rows the perma
 table lacks: it replaces ``<target>_latest`` with the newest of those uploads,
 appends them to ``<target>`` and adds one load-log row per upload to
 ``<target>_history``. Failed uploads are appended to ``staged_upload_failures``.
-Rows carry the upload's identity, its body's hash included, so an upload repeated in a
+Permanent tables are stored by the day uploads were staged, so a batch is matched with its own
+days alone. Rows carry the upload's identity, its body's hash included, so an upload repeated in a
 later batch, or a batch replayed after a restart, finds its rows present and loads nothing
 twice; log rows that a stop kept from being written are added then. No streaming state is
 kept.
@@ -20,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.streaming.file_sync import missing_rows
+from almanac.streaming.file_sync import DAY, day_of_upload, missing_rows, same_days
 from almanac.streaming.sources import read_stream
 
+from almanac.operators.day_table import create_day_table
 from almanac.sources import staged_csv
 from almanac.sources.staged_csv import FAILURES_DDL, FAILURES_TABLE
 from almanac.warehouse import VERSION, Warehouse, for_each_table, load_log_rows
 
 PERMANENT_DDL = (
     "target_table STRING, object_key STRING, staged_at TIMESTAMP_NTZ, record_no INT, dt STRING, visit_id BIGINT, "
-    "destination STRING, minutes DECIMAL(18,4), run_day DATE, note STRING, body_sha STRING"
+    f"destination STRING, minutes DECIMAL(18,4), run_day DATE, note STRING, body_sha STRING, {DAY} STRING"
 )
 PERMANENT_COLUMNS = [c.split()[0] for c in PERMANENT_DDL.split(", ")]
 ROW_KEY = [*staged_csv.UPLOAD_ID, "record_no"]
@@ -62,16 +64,16 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
             warehouse.append_load_log(f"{target}_history", load_log_rows(loads, target, user, started, clock()))
 
         def load_target(target: str) -> None:
-            rows = loaded.where(F.col("target_table") == F.lit(target)).select(*PERMANENT_COLUMNS)
+            rows = loaded.where(F.col("target_table") == F.lit(target)).withColumn(DAY, day_of_upload()).select(*PERMANENT_COLUMNS)
             if warehouse.exists(target):
                 # Materialise what the table lacks before writing, so a replayed batch or
                 # a repeated upload neither appends, replaces the latest table nor logs.
-                fresh = missing_rows(rows, warehouse.read(target), ROW_KEY).checkpoint()
+                fresh = missing_rows(rows, same_days(warehouse.read(target), rows), ROW_KEY).checkpoint()
                 if fresh.isEmpty():
                     log_loads(target, warehouse.spark.range(unlogged_uploads(warehouse, target)))
                     return
             else:
-                warehouse.create_with_ddl_if_absent(target, PERMANENT_DDL)
+                create_day_table(warehouse, target, rows, DAY)
                 fresh = rows
             latest = staged_csv.latest_uploads(fresh).select(*staged_csv.STAGED_COLUMNS)
             warehouse.replace(latest, f"{target}_latest")
@@ -116,6 +118,6 @@ def permanent_contents(warehouse: Warehouse) -> DataFrame | None:
     ]
     out = None
     for name in sorted(names):
-        df = warehouse.read(name)
+        df = warehouse.read(name).drop(DAY)
         out = df if out is None else out.unionByName(df)
     return out

@@ -45,6 +45,30 @@ def test_file_sync_resumes_without_copying_twice(spark):
     assert_same_bag(got, list(expected), "synced uploads")
 
 
+def test_a_batch_is_matched_with_its_own_days(spark):
+    # Made-up uploads of three days.
+    rows = [(f"k{i}", dt.datetime(2024, 4, 1 + i % 3, 9), f"body {i}") for i in range(9)]
+    uploads = file_sync.distinct_uploads(spark.createDataFrame(rows, "object_key string, staged_at timestamp_ntz, body string"))
+    dest = f"{new_run_dir(spark, 'day-test')}/dest"
+    uploads.write.partitionBy(file_sync.DAY).parquet(dest)
+    batch = uploads.where("object_key = 'k1'")
+    stored = file_sync.same_days(file_sync.read_if_present(spark, dest), batch)
+    plan = file_sync.missing_rows(batch, stored, file_sync.UPLOAD_KEY)._jdf.queryExecution().executedPlan().toString()
+    assert "staged_day" in plan.split("PartitionFilters: [")[1].split("]")[0] and "20240402" in plan
+    assert {r.object_key for r in stored.collect()} == {"k1", "k4", "k7"}
+
+
+def test_uploads_are_exchanged_both_ways(spark):
+    run = new_run_dir(spark, "exchange-test")
+    make = lambda keys: spark.createDataFrame([(k, dt.datetime(2024, 4, ord(k) % 9 + 1), f"of {k}") for k in keys], "object_key string, staged_at timestamp_ntz, body string")
+    for name, keys in (("one", "abc"), ("other", "cde")):
+        file_sync.distinct_uploads(make(keys)).write.partitionBy(file_sync.DAY).parquet(f"{run}/{name}")
+    for _ in range(2):
+        file_sync.exchange_uploads(spark, f"{run}/one", f"{run}/other", f"{run}/checkpoint")
+        for name in ("one", "other"):
+            assert_same_bag(file_sync.synced_uploads(spark, f"{run}/{name}").collect(), make("abcde").collect(), name)
+
+
 def test_extract_stream_counts_late_rows(spark):
     visits = pq.read_table(f"{tables_dir('sf0.01')}/visits.parquet")
     run = new_run_dir(spark, "extract-stream-test")
