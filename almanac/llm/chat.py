@@ -42,8 +42,10 @@ def leaf_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     size = messages.count()
     while reach < size and not steps[-1].where("up is not null").isEmpty():
         far = steps[-1].select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        joined = steps[-1].join(far, "up", "left")
-        steps.append(joined.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")).checkpoint())
+        # Paths that have reached their root stay as they are: joined, they would all meet in one task.
+        joined = steps[-1].where("up is not null").join(far, "up", "left")
+        longer = joined.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+        steps.append(longer.union(steps[-1].where("up is null")).checkpoint())
         reach *= 2
     best = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
     chosen = steps[-1].where("up is null").join(leaves, "node")

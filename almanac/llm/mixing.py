@@ -132,14 +132,14 @@ def mix(documents: DataFrame, quotas: dict[Source, float], copies: int = MOST_CO
 def mix_by_source(documents: DataFrame) -> DataFrame:
     """doc_id, source, size, source_size, target and copies of every row with a doc_id, with
     each document in the one source of its source column and the weights above, the null
-    source last."""
+    source last. Repeated rows of a doc_id are taken equally often."""
     spark = documents.sparkSession
     sized = documents.where("doc_id is not null").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = weighted_targets(sizes, {s: WEIGHTS[i % len(WEIGHTS)] for i, s in enumerate(ordered)})
     named = spark.createDataFrame([(s, sizes[s], targets[s]) for s in ordered], "source string, source_size long, target double")
-    chosen = mix(sized.withColumn("sources", F.array("source")), targets).select("doc_id", "copies").distinct()
+    chosen = mix(sized.withColumn("sources", F.array("source")), targets).groupBy("doc_id").agg(F.min("copies").alias("copies"))
     joined = sized.join(chosen, "doc_id").join(named.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     return joined.drop("_source")
 

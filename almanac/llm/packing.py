@@ -21,6 +21,8 @@ from almanac.session import read_table
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
+#: Stands for a missing doc_id in Python tasks, where nulls would turn ids into fractions.
+_NO_ID = -(1 << 63)
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -31,7 +33,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
     One row for each piece: doc_id, start (the document's ids before it), length,
     ids_crc32 (of the ids as unsigned little-endian 32-bit integers) and doc_tokens. A null
     text counts as empty and gives one piece of one id; repeated rows give repeated
-    pieces; other columns are ignored."""
+    pieces, and a row without a doc_id gives pieces without one; other columns are ignored."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.shared(tokenizer_path)
@@ -45,8 +47,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
                     rows.append((doc_id, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.where("doc_id is not null").mapInPandas(cut, _PIECES)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
+    pieces = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, _PIECES)
+    return pieces.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def packing_slots(histogram: dict[int, int], length: int) -> np.ndarray:

@@ -30,10 +30,11 @@ def without_near_copies(documents: DataFrame) -> DataFrame:
 
 
 def mixed(documents: DataFrame) -> DataFrame:
-    """Documents repeated or left out so that sources reach their weights."""
-    copies = mixing.mix_by_source(documents).select("doc_id", "copies").where("copies > 0").distinct()
-    repeated = documents.join(copies.withColumnRenamed("copies", "_copies"), "doc_id")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    """Documents repeated or left out so that sources reach their weights. Rows without a doc_id,
+    which can't be drawn by it, stay once each."""
+    copies = mixing.mix_by_source(documents).select("doc_id", F.col("copies").alias("_copies")).where("_copies > 0").distinct()
+    repeated = documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(*documents.columns).union(documents.where("doc_id is null"))
 
 
 def packed(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
@@ -251,10 +252,24 @@ def test_mix_comes_near_targets(documents, empty):
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size and own[0].target <= 3 * own[0].source_size
-    assert rows == mixing.mix_by_source(documents).collect() or len(rows) == len(TEXTS)
+    assert sorted(rows, key=str) == sorted(mixing.mix_by_source(documents).collect(), key=str)
     assert mixing.mix_by_source(empty).count() == 0
 
 
+def test_sources_of_many_texts_reach_their_targets(spark):
+    draw = random.Random(6)
+    texts = [(i, draw.choice("aaaaab"), " ".join(["w"] * draw.randrange(1, 40))) for i in range(600)] + [(900, None, "w w")]
+    rows = mixing.mix_by_source(spark.createDataFrame(texts, "doc_id long, source string, text string")).collect()
+    sizes = {s: sum(r["size"] for r in rows if r.source == s) for s in ("a", "b", None)}
+    # Shares by weight would be 5, 2 and 1 eighths; the null source stops at three times its size.
+    left = sum(sizes.values()) - 3 * sizes[None]
+    expected = {"a": left * 5 / 7, "b": left * 2 / 7, None: 3 * sizes[None]}
+    for source, target in expected.items():
+        own = [r for r in rows if r.source == source]
+        assert own[0].target == pytest.approx(target)
+        assert sum(r["size"] * r.copies for r in own) == pytest.approx(target, rel=0.01)
+
+
 def test_top_products_equal_a_full_search(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 24)).astype("float32")
@@ -287,3 +302,52 @@ def test_near_copies_keep_one_row_of_an_id_and_rows_without_one(spark):
     rows = [("a b c d", 1), ("a b c d", 1), ("a b c d", 2), ("other words here", 3), ("x y z", None), ("x y z", None)]
     kept = pipeline_stages.without_near_copies(spark.createDataFrame(rows, "text string, doc_id long"))
     assert sorted(map(tuple, kept.collect())) == sorted([rows[0], *rows[3:]])
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    rows = [("a b c", 1, "s"), ("a b c", 1, "s"), ("d e", 1, "t"), ("f g h i", 2, "t"), ("no id", None, "s"), ("no id", None, None)]
+    table = spark.createDataFrame(rows, "text string, doc_id long, source string")
+    assert mixing.mix_by_source(table).count() == 4
+    assert [r.text for r in pipeline_stages.mixed(table).where("doc_id is null").collect()] == ["no id", "no id"]
+    pieces = pipeline_stages.packed(table).collect()
+    assert sorted(str(p.doc_id) for p in pieces) == ["1", "1", "1", "2", "None", "None"]
+    assert len({(p.sequence_id, p.offset) for p in pieces}) == 6
+
+
+def test_a_clashing_column_is_replaced(documents):
+    named = documents.withColumn("lines_removed", F.lit("old"))
+    cut = lines.without_repeated_lines(named)
+    assert cut.columns.count("lines_removed") == 1 and cut.schema["lines_removed"].dataType.typeName() == "integer"
+    assert cut.count() == len(TEXTS)
+
+
+def test_ids_equal_the_tokenizers_own_for_capitals_accents_and_marks():
+    draw = random.Random(3)
+    texts = ["BİRLİĞİ, ve İ.", "Straße. ÉCOLE, étude..", "日本語. 한국어, don't", "", " \n a.\tb,\r\n"]
+    texts += ["".join(draw.choice("abİıßÉ.,'9 \n\t-ΣσΐĲ日각") for _ in range(draw.randrange(30))) for _ in range(5000)]
+    encoder = tokens.WordEncoder(tokens.tokenizer_file("word_bpe_49k.json"))
+    encoder.word_ids.most = 300  # so that words are pushed out and come back
+    own = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [i for i, (a, b) in enumerate(zip(encoder.encode(texts), own, strict=True)) if a != np.array(b.ids, "<u4").tobytes()] == []
+
+
+def test_passages_that_repeat_inside_a_text_and_end_anywhere(spark):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(400)]
+    texts = ["same " * 70, "a b c " * 30, "same " * 25]
+    for _ in range(40):
+        parts = []
+        for _ in range(draw.randrange(1, 5)):
+            start = draw.randrange(350)
+            parts += words[start : start + draw.randrange(5, 50)] + [f"x{draw.randrange(9999)}"] * draw.randrange(3)
+        texts.append(" ".join(parts))
+    got = {r.doc_id: r for r in passages.factored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        own, gone = text.split(), set()
+        for at in range(len(own) - 19):
+            window = tuple(own[at : at + 20])
+            gone |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        assert got[i].n_removed == len(gone)
+        assert {k for start, length in got[i].factors for k in range(start, start + length)} == gone
