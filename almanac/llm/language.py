@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from almanac.llm.segmentation import Vocabulary, bare
 from almanac.llm.tokens import tokenizer_file
-from almanac.llm.worker_memory import RecentWords, in_groups, kept
+from almanac.llm.worker_memory import RecentWords, hand_back, in_groups, kept, let_go
 from almanac.session import read_table
 
 UNDETERMINED = "und"
@@ -31,9 +31,9 @@ ROUNDS = 3
 #: Pieces that a language never uses count as seen so often.
 UNSEEN = 0.05
 #: Bytes that a Python worker's cache of word scores takes at most, roughly, and each word's share.
-CACHE_BYTES, _WORD_BYTES = 100 << 20, 250
+CACHE_BYTES, _WORD_BYTES = 48 << 20, 250
 #: Characters of the texts, and words, that are scored at once.
-_CHARACTERS_AT_ONCE, _WORDS_AT_ONCE = 4_000_000, 20_000
+_CHARACTERS_AT_ONCE, _WORDS_AT_ONCE = 1_000_000, 4_000
 
 
 @dataclass
@@ -122,6 +122,7 @@ def fit(labelled: DataFrame, vocabulary_path: str, documents: int = TRAINING_DOC
 
 def _expected_counts(path: str, languages: list[str], probability: np.ndarray):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        let_go()
         vocabulary = Vocabulary.shared(path)
         scaled = vocabulary.scaled(probability)
         for batch in batches:
@@ -154,6 +155,7 @@ def guess(text: str, model: LanguageModel) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         language, score = model.predict(texts.tolist())
+        hand_back()
         return pd.DataFrame({"lang_pred": pd.Series(language, dtype=object), "score": score})
 
     return predict(text)

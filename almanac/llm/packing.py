@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.tokens import WordEncoder, tokenizer_file
+from almanac.llm.worker_memory import hand_back
 from almanac.session import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -46,6 +47,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
                     piece = ids[i : i + step]
                     rows.append((doc_id, i // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            hand_back()
 
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
     pieces = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, _PIECES)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.components import connected
+from almanac.llm.worker_memory import let_go
 from almanac.session import read_table
 
 BITS = 64
@@ -51,6 +52,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     fingerprint zero."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        let_go()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "simhash": [simhash(t, shingle_words) for t in batch["text"]]})
 

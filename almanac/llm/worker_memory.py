@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
+import pyarrow as pa
+
 Kept = TypeVar("Kept")
 _kept: dict[str, object] = {}
 
@@ -13,11 +17,26 @@ def kept(name: str, make: Callable[[], Kept]) -> Kept:
     """The value made under ``name`` by an earlier task of this worker, or a new one. Making
     one lets go of the others, so caches of jobs that follow each other don't add up."""
     if name not in _kept:
-        _kept.clear()
+        let_go()
         _kept[name] = make()
     return _kept[name]
 
 
+def let_go() -> None:
+    """Free what earlier tasks of this worker have kept, for a job that needs the room."""
+    _kept.clear()
+    gc.collect()
+    hand_back()
+
+
+def hand_back() -> None:
+    """Return freed memory to the system. Allocators hold on to it otherwise, while an idle worker
+    shares its executor's memory with busy ones."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)
+
+
 class RecentWords:
     """Values of words, each worked out when it is first needed. About ``most`` words are kept;
     those that haven't been needed for long make room for new ones and are worked out again."""
