@@ -15,11 +15,11 @@ from almanac.llm.worker_memory import RecentWords, in_groups, kept
 
 #: Bytes that a Python worker's cache of words takes at most, roughly. New words push out those
 #: that haven't occurred for long, so the ids never depend on this number.
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 128 << 20
 #: What a word takes in it, with its ids.
 _WORD_BYTES = 190
 #: Characters of the texts that are encoded at once; a longer text is on its own.
-_CHARACTERS_AT_ONCE = 8_000_000
+_CHARACTERS_AT_ONCE = 4_000_000
 _MARKS = ".,"
 #: Letters and perhaps a mark, which the tokenizer always takes apart. One capital is left out, since
 #: it becomes a letter and an accent, which the tokenizer joins to the mark.
