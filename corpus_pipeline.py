@@ -13,20 +13,33 @@ from almanac.llm import pipeline_stages
 from almanac.session import new_run_dir, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Rows that Spark hands to Python at once. Ten times as many, its default, take over 100 MB more
+#: in each Python worker, as texts are long.
+ROWS_AT_ONCE = 1_000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in small batches, unless it has a size of its own."""
+    if spark.conf.get(_ROWS_SETTING, None) is None:
+        spark.conf.set(_ROWS_SETTING, ROWS_AT_ONCE)
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
+    small_batches(spark)
     return pipeline_stages.readable(docs)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of repeated line runs from the texts."""
+    small_batches(spark)
     return pipeline_stages.without_repeated_lines(docs)
 
 
 def near_copy_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    small_batches(spark)
     return pipeline_stages.without_near_copies(docs)
 
 
@@ -37,6 +50,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in training sequences."""
+    small_batches(spark)
     return pipeline_stages.packed(docs)
 
 
