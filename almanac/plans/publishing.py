@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators import extract, publishing
+from almanac.operators import extract, publishing, widening
 from almanac.operators.profiling import Profile
 from almanac.plans import profiles
 from almanac.plans.profiles import BATCH_FRAME, VISITS_TEXT_WIDTH
@@ -162,6 +162,19 @@ def publish_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.rejection_reasons(plan, "target_table", "batch_id")
 
 
+def permanent_table_widening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every batch that its table could take, then widen the tables' types so that the batches
+    held back for theirs fit, and add those. One row per permanent table: its definition before
+    and after, the batches and rows added, and its rows afterwards."""
+    wh, batches = Warehouse.fresh(spark, "widening"), _batches(spark, tables_dir)
+    by = ["target_table", "batch_id"]
+    addable = widening.addable_batches(batches, BATCH_FRAME, *by).select(*by).checkpoint()
+    batches = batches.join(addable, by, "left_semi")
+    plan = publishing.publish_batches(wh, batches, BATCH_FRAME, *by)
+    held_back = batches.join(plan.where(F.col("status") == publishing.REJECTED), by, "left_semi")
+    return widening.widen_tables(wh, held_back, BATCH_FRAME, *by, targets=_targets(addable))
+
+
 def extract_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract one day of one destination and publish it as player_day."""
     wh = Warehouse.fresh(spark, "extract-publish")
@@ -223,6 +236,34 @@ FIRST_BATCH_DEFINITIONS_SQL = (
     "firsts AS (SELECT target_table, min(batch_id) AS batch_id FROM publish_batches GROUP BY target_table) "
     "SELECT target_table, position, column_name, sql_type FROM types JOIN firsts USING (target_table, batch_id)"
 )
+# Types rank from INT to DECIMAL; a table starts with the types of its first batch that may enter.
+WIDENED_TABLES_SQL = "WITH types AS (" + profiles.BATCH_COLUMN_TYPES_SQL + """),
+numbers AS (
+  UNPIVOT (SELECT target_table, batch_id, visit_id, minutes, share, event_count FROM publish_batches)
+  ON visit_id, minutes, share, event_count INTO NAME column_name VALUE value),
+refused AS (
+  SELECT batch_id FROM numbers WHERE NOT isnan(value) AND abs(value) >= 1e14
+  UNION SELECT batch_id FROM publish_batches
+  WHERE greatest(strlen(dt), strlen(destination), strlen(note)) > 400),
+sizes AS (SELECT target_table, batch_id, count(*) AS n FROM publish_batches GROUP BY ALL),
+ranked AS (
+  SELECT target_table, batch_id, position, column_name, sql_type,
+         CASE sql_type WHEN 'BIGINT' THEN 1 WHEN 'DECIMAL(18, 4)' THEN 2 ELSE 0 END AS width
+  FROM types WHERE batch_id NOT IN (FROM refused)),
+compared AS (
+  SELECT r.*, f.sql_type AS first_type, max_by(r.sql_type, r.width) OVER (PARTITION BY target_table, r.position) AS new_type,
+         r.sql_type = f.sql_type OR (r.sql_type = 'INT' AND f.width > 0) AS fits
+  FROM ranked r JOIN ranked f USING (target_table, position)
+  WHERE f.batch_id = (SELECT min(batch_id) FROM ranked m WHERE m.target_table = r.target_table)),
+batches AS (
+  SELECT target_table, batch_id, bool_and(fits) AS held,
+         string_agg(column_name || ' ' || first_type, ', ' ORDER BY position) AS old_definition,
+         string_agg(column_name || ' ' || new_type, ', ' ORDER BY position) AS new_definition
+  FROM compared GROUP BY ALL)
+SELECT target_table, any_value(old_definition), any_value(new_definition), count(*) FILTER (NOT held),
+       COALESCE(sum(n) FILTER (NOT held), 0), sum(n)
+FROM batches JOIN sizes USING (target_table, batch_id) GROUP BY target_table
+"""
 _DAY_EXTRACT = "(SELECT * FROM visits WHERE dt = '20240403' AND destination = 'PS_PLAYER')"
 PUBLISHED_DAY_TYPES_SQL = "SELECT position, column_name, sql_type FROM (" + "\nUNION ALL\n".join(
     profiles.visits_column_sql(i + 1, n, t, 2000, _DAY_EXTRACT) for i, (n, t) in enumerate(profiles.VISITS_COLUMNS)
