@@ -41,15 +41,22 @@ def weekly_audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weeks.withColumn("visits_change", F.when(follows, F.col("visits") - F.lag("visits").over(order)))
 
 
+def _if_text(field: str) -> Column:
+    """A field of the parsed programme, null unless its JSON value is text."""
+    value = F.try_variant_get(F.try_parse_json("body"), f"$.programme.{field}", "variant")
+    # Bodies that name a field twice can't be read as a variant; they keep what the parser found.
+    return F.when(F.coalesce(F.schema_of_variant(value), F.lit("STRING")) == "STRING", F.col(f"programme.{field}"))
+
+
 def programme_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits, audience and playback of every programme visited, with title, type and service
     from its newest readable document."""
     visits = read_table(spark, tables_dir, "visits").where("programme_pid is not null")
     named = parse_documents(read_table(spark, tables_dir, "programme_docs")).where("is_document")
     about = F.struct(
-        F.col("programme.title").alias("title"),
-        F.col("programme.type").alias("programme_type"),
-        F.col("programme.ownership.service.title").alias("service_title"),
+        _if_text("title").alias("title"),
+        _if_text("type").alias("programme_type"),
+        _if_text("ownership.service.title").alias("service_title"),
     )
     newest = named.groupBy(F.col("pid").alias("programme_pid")).agg(F.max_by(about, F.struct("fetched_at", "doc_id")).alias("about"))
     return audience_figures(visits, "programme_pid").join(newest, "programme_pid", "left").select(

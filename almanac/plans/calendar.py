@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import dates
 from almanac.session import read_table
+from almanac.warehouse import Warehouse
 
 # Weeks and days moved by the shift report.
 SHIFT_WEEKS = -1
@@ -132,10 +133,15 @@ def valid_requests(run_args: DataFrame) -> DataFrame:
     return run_args.join(argument_problems(run_args).select("run_id"), "run_id", "left_anti")
 
 
-def run_args_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per scheduler request argument that does not parse."""
-    return argument_problems(read_table(spark, tables_dir, "run_args"))
+def quarantine_arguments(warehouse: Warehouse, run_args: DataFrame, table: str = "run_args_quarantine") -> DataFrame:
+    """Replace ``table`` with the arguments that do not parse, and return it."""
+    warehouse.replace(argument_problems(run_args), table)
+    return warehouse.read(table)
+
 
+def run_args_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table of scheduler requests: one row per argument that does not parse."""
+    return quarantine_arguments(Warehouse.fresh(spark, "run-args"), read_table(spark, tables_dir, "run_args"))
 
 
 # The same results stated in standard SQL over the input tables (DuckDB dialect,

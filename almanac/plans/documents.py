@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.session import read_table
 from almanac.sources import programme_docs
+from almanac.warehouse import Warehouse
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,8 +14,8 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def programme_doc_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One flat row per fetched programme document."""
-    return programme_docs.flat_documents(_docs(spark, tables_dir))
+    """One flat row per fetched programme document; other bodies go to a quarantine table."""
+    return programme_docs.load_documents(Warehouse.fresh(spark, "programmes"), _docs(spark, tables_dir), "programmes")
 
 
 def programme_doc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

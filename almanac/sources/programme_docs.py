@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.warehouse import Warehouse
+
 _CATEGORY_FIELDS = "type string, id string, key string, title string, has_topic_page boolean"
 LINK_SCHEMA = "type string, title string, url string"
 CATEGORY_SCHEMA = f"{_CATEGORY_FIELDS}, narrower array<string>, broader struct<category: struct<{_CATEGORY_FIELDS}>>"
@@ -75,30 +77,41 @@ def _length(c: Column) -> Column:
     return F.when(c.isNotNull(), F.size(c))
 
 
+def _flat_fields() -> list[Column]:
+    p = F.col("programme")
+    return [
+        F.col("doc_id"),
+        F.col("pid"),
+        p["pid"].alias("programme_pid"),
+        p["type"].alias("programme_type"),
+        p["title"].alias("title"),
+        p["short_synopsis"].alias("short_synopsis"),
+        p["image"]["pid"].alias("image_pid"),
+        p["display_title"]["title"].alias("display_title"),
+        p["display_title"]["subtitle"].alias("display_subtitle"),
+        p["ownership"]["service"]["id"].alias("service_id"),
+        p["ownership"]["service"]["title"].alias("service_title"),
+        utc_instant(p["first_broadcast_date"]).alias("first_broadcast_at"),
+        p["aggregated_episode_count"].alias("episode_count"),
+        _length(p["links"]).alias("link_count"),
+        _length(p["categories"]).alias("category_count"),
+    ]
+
+
 def flat_documents(docs: DataFrame) -> DataFrame:
     """One flat row per programme document."""
-    p = F.col("programme")
-    return (
-        parse_documents(docs)
-        .where(F.col("is_document"))
-        .select(
-            "doc_id",
-            "pid",
-            p["pid"].alias("programme_pid"),
-            p["type"].alias("programme_type"),
-            p["title"].alias("title"),
-            p["short_synopsis"].alias("short_synopsis"),
-            p["image"]["pid"].alias("image_pid"),
-            p["display_title"]["title"].alias("display_title"),
-            p["display_title"]["subtitle"].alias("display_subtitle"),
-            p["ownership"]["service"]["id"].alias("service_id"),
-            p["ownership"]["service"]["title"].alias("service_title"),
-            utc_instant(p["first_broadcast_date"]).alias("first_broadcast_at"),
-            p["aggregated_episode_count"].alias("episode_count"),
-            _length(p["links"]).alias("link_count"),
-            _length(p["categories"]).alias("category_count"),
-        )
-    )
+    return parse_documents(docs).where(F.col("is_document")).select(*_flat_fields())
+
+
+def load_documents(warehouse: Warehouse, docs: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` with the flat documents and ``<table>_quarantine`` with the doc_id, pid,
+    fetched_at and body of what isn't one. Every body is parsed once for both tables. Returns the flat documents."""
+    flat = _flat_fields()
+    parsed = parse_documents(docs).select(*flat, "fetched_at", F.when(~F.col("is_document"), F.col("body")).alias("body"), "is_document")
+    version = warehouse.add_version(parsed, table, by="is_document")
+    warehouse.switch(f"{table}_quarantine", f"SELECT doc_id, pid, fetched_at, body FROM {version} WHERE NOT is_document")
+    warehouse.switch(table, f"SELECT * EXCEPT (fetched_at, body, is_document) FROM {version} WHERE is_document")
+    return warehouse.read(table)
 
 
 def programme_links(docs: DataFrame) -> DataFrame:
