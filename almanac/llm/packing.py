@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.tokens import WordEncoder, tokenizer_file
+from almanac.llm.tokens import CACHE_BYTES, WordEncoder, tokenizer_file
 from almanac.llm.worker_memory import hand_back
 from almanac.session import read_table
 
@@ -27,17 +27,20 @@ _NO_ID = -(1 << 63)
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, cache_bytes: int = CACHE_BYTES
+) -> DataFrame:
     """Tokenise each whole text, end it with the end-of-document id and cut it into pieces
     of ``length`` ids, the last one shorter.
 
     One row for each piece: doc_id, start (the document's ids before it), length,
     ids_crc32 (of the ids as unsigned little-endian 32-bit integers) and doc_tokens. A null
     text counts as empty and gives one piece of one id; repeated rows give repeated
-    pieces, and a row without a doc_id gives pieces without one; other columns are ignored."""
+    pieces, and a row without a doc_id gives pieces without one; other columns are ignored. ``cache_bytes`` is what each Python worker keeps
+    of the words it has seen: less of it costs time but never changes the ids."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder.shared(tokenizer_path)
+        encoder = WordEncoder.shared(tokenizer_path, cache_bytes)
         end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * length
         for batch in batches:
             rows = []
@@ -117,7 +120,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_texts(read_table(spark, tables_dir, "documents"))
 
 
-def pack_texts(documents: DataFrame) -> DataFrame:
+def pack_texts(documents: DataFrame, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Tokenise and pack a table of texts. The pieces are written to the checkpoint folder,
     so that texts are tokenised once and a lost executor does not repeat it."""
-    return pack(token_pieces(documents, tokenizer_file("word_bpe_49k.json")).checkpoint())
+    return pack(token_pieces(documents, tokenizer_file("word_bpe_49k.json"), cache_bytes=cache_bytes).checkpoint())

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from almanac.llm import language, lines, mixing, packing, simhash
 
+#: Packing follows stages that leave executors' memory full, so its workers keep fewer words.
+PACKING_CACHE_BYTES = 48 << 20
+
 
 def readable(documents: DataFrame) -> DataFrame:
     """Documents whose language can be told; null texts and those without letters go. If no
@@ -39,4 +42,4 @@ def mixed(documents: DataFrame) -> DataFrame:
 
 def packed(documents: DataFrame) -> DataFrame:
     """The documents as pieces placed in training sequences."""
-    return packing.pack_texts(documents)
+    return packing.pack_texts(documents, PACKING_CACHE_BYTES)

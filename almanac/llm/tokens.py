@@ -18,8 +18,9 @@ from almanac.llm.worker_memory import RecentWords, in_groups, kept
 CACHE_BYTES = 128 << 20
 #: What a word takes in it, with its ids.
 _WORD_BYTES = 190
-#: Characters of the texts that are encoded at once; a longer text is on its own.
-_CHARACTERS_AT_ONCE = 4_000_000
+#: Texts of so many characters are encoded at once for each byte of the cache, since encoding
+#: takes a multiple of them in memory; a longer text is on its own.
+_CHARACTERS_A_BYTE = 1 / 32
 _MARKS = ".,"
 #: Letters and perhaps a mark, which the tokenizer always takes apart. One capital is left out, since
 #: it becomes a letter and an accent, which the tokenizer joins to the mark.
@@ -53,14 +54,15 @@ class WordEncoder:
     drop both, so that a text's ids are its words' ids one after another. Each distinct word is
     looked up once for many texts, and an upper-case or marked form reuses its plain word."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
-        self.word_ids = RecentWords(self._work_out, CACHE_BYTES // _WORD_BYTES)
+        self.word_ids = RecentWords(self._work_out, cache_bytes // _WORD_BYTES)
+        self.characters_at_once = int(cache_bytes * _CHARACTERS_A_BYTE)
 
     @classmethod
-    def shared(cls, path: str) -> WordEncoder:
-        """One encoder for each file and Python worker, kept between tasks."""
-        return kept(f"words of {path}", lambda: cls(path))
+    def shared(cls, path: str, cache_bytes: int = CACHE_BYTES) -> WordEncoder:
+        """One encoder for each file, size and Python worker, kept between tasks."""
+        return kept(f"{cache_bytes} bytes of words of {path}", lambda: cls(path, cache_bytes))
 
     def _work_out(self, words: list[str]) -> list[bytes]:
         plain = [word for word in words if word.isalpha() and _DOTTED_CAPITAL not in word]
@@ -85,7 +87,7 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        for group in in_groups(texts, _CHARACTERS_AT_ONCE):
+        for group in in_groups(texts, self.characters_at_once):
             yield from self._encode(group)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:

@@ -351,3 +351,11 @@ def test_passages_that_repeat_inside_a_text_and_end_anywhere(spark):
             seen.add(window)
         assert got[i].n_removed == len(gone)
         assert {k for start, length in got[i].factors for k in range(start, start + length)} == gone
+
+
+def test_token_ids_do_not_depend_on_the_cache(spark):
+    texts = [" ".join(f"word{i * k % 97}" for i in range(60)) for k in range(1, 40)]  # made up for the test
+    documents = spark.createDataFrame([*enumerate(texts), (99, None), (100, "")], "doc_id long, text string")
+    path = tokens.tokenizer_file("word_bpe_49k.json")
+    large, small = (sorted(map(tuple, packing.token_pieces(documents, path, cache_bytes=n).collect())) for n in (1 << 20, 6_400))
+    assert large == small and len(large) == len(texts) + 2
