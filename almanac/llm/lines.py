@@ -3,18 +3,20 @@
 The corpus is a sequence of line ids, and a run that repeats is a common prefix of several of
 its suffixes. Suffixes are grouped by prefix doubling: runs of 2^k lines get their names from
 pairs of names of half that length. The name of a run is the place of its first copy, so a
-group of equal names, an interval of the suffix array, tells at once which copies are later."""
+group of equal names, an interval of the suffix array, tells at once which copies are later.
+Doubling goes on until no run repeats, however long the runs are."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from almanac.llm.worker_memory import let_go
 from almanac.session import read_table
@@ -24,6 +26,8 @@ from almanac.session import read_table
 RUN_WORDS = 1
 #: The rows of equal lines are joined in so many slices.
 SLICES = 8
+_COPY = "struct<nth int, line int, size int, first_doc long, first_nth int>"
+_RUNS = ArrayType(StructType().add("line", "integer").add("lines", "integer").add("first_doc", "long").add("first_nth", "integer"))
 _LINES = "doc_id long, nth int, line int, id binary, ahead int, back int, joint boolean"
 
 
@@ -62,26 +66,67 @@ def line_sequences(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFram
 
 
 def repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """doc_id and lines (indexes into the text's lines) of every document with lines to
+    """doc_id, lines (indexes into the text's lines) and runs of every document with lines to
     delete: those in a run of at least ``run_words`` words that also starts earlier, in a
     document with a smaller id or further up in the same one. Rows that share a doc_id count
-    as one document."""
+    as one document.
+
+    ``runs`` tells where the lines to delete stand first. Each run holds neighbouring lines, from
+    the text's line ``line`` on and ``lines`` in number, that also follow each other in the document
+    ``first_doc`` from its line ``first_nth`` on; ``lines`` and ``first_nth`` count lines with a word.
+    Where a part of a longer copy stands still earlier, the parts can be told one by one."""
     place = F.struct("doc_id", "nth")
     lines = line_sequences(documents, run_words).checkpoint()
     names = lines.groupBy("id").agg(F.min(place).alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
-    single = _with_group(lines, names, ["id"]).drop("id").checkpoint()
-    later = single.where((F.col("ahead") == 1) & (F.col("name") < place)).select("doc_id", F.array("line").alias("lines"))
-    level, size = single.where("joint").drop("joint"), 2
-    while size <= run_words:
-        pairs = level.withColumn("next", _further("name", size // 2))
+    level, size = _with_group(lines, names, ["id"]).drop("id").checkpoint(), 1
+    later = level.where((F.col("ahead") == 1) & (F.col("name") < place)).select("doc_id", F.array("line").alias("lines"))
+    copies = []
+    while not level.isEmpty():
+        pairs = level.withColumn("next", _further("name", size))
         names = pairs.where("next is not null").groupBy("name", "next").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        named = _with_group(pairs, names.where("n > 1").drop("n"), ["name", "next"], "left")
+        named = _with_group(pairs, names.where("n > 1").drop("n"), ["name", "next"], "left").drop("next")
+        size *= 2
+        # Runs up to the shortest that count are looked up by all their lines, repeated or not.
+        stays = F.col("first").isNotNull() | (F.col("joint") & F.lit(size <= run_words))
+        named = named.where(stays | (F.col("name") < place)).checkpoint()
+        copies.append(named.where((F.col("name") < place) & ~F.coalesce(F.col("first") < place, F.lit(False))).select(
+            "doc_id", F.struct("nth", "line", F.lit(size // 2).alias("size"), F.col("name.doc_id").alias("first_doc"), F.col("name.nth").alias("first_nth")).alias("copy")
+        ))
         # A run without copies is the first of its kind, so its own place names it.
-        level = named.select("doc_id", "nth", "line", "ahead", "back", F.coalesce("first", place).alias("name")).checkpoint()
+        level = named.where(stays).select("doc_id", "nth", "line", "ahead", "back", "joint", F.coalesce("first", place).alias("name"))
         for length in range(size, min(2 * size - 1, run_words) + 1):
             later = later.union(_later_copies(level, size, length))
-        size *= 2
-    return later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    if not copies:
+        copies = [level.select("doc_id", F.lit(None).cast(_COPY).alias("copy"))]
+    found = reduce(DataFrame.union, copies)
+    if run_words > 1:
+        counted = later.select("doc_id", F.explode("lines").alias("line")).distinct()
+        found = found.withColumn("line", F.col("copy.line")).join(counted, ["doc_id", "line"], "left_semi")
+    per_document = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("copy")).alias("copy"))
+    runs = _joined(*(F.col(f"copy.{c}") for c in ("nth", "line", "size", "first_doc", "first_nth")))
+    return per_document.select("doc_id", F.array_sort(F.array_distinct("copy.line")).alias("lines"), runs.alias("runs"))
+
+
+@F.pandas_udf(_RUNS)
+def _joined(nth: pd.Series, line: pd.Series, size: pd.Series, first_doc: pd.Series, first_nth: pd.Series) -> pd.Series:
+    """One document's copies, in order, joined where they go on in the same earlier text."""
+
+    def runs(nth: np.ndarray, *others: np.ndarray) -> list[dict]:
+        found, start, end = [], 0, 0
+        # Copies go on past lines that stay, runs don't.
+        gaps = np.r_[np.flatnonzero(np.diff(nth) > 1), len(nth) - 1]
+        stops = nth[gaps[np.searchsorted(gaps, np.arange(len(nth)))]] + 1
+        for at, stop, text_line, size, doc, first in zip(*(c.tolist() for c in (nth, stops, *others)), strict=True):
+            last, reach = found[-1] if found else None, min(at + size, stop)
+            if last and at <= end and doc == last["first_doc"] and first - at == last["first_nth"] - start:
+                end = max(end, reach)
+            elif not last or at >= end:
+                last, start, end = {"line": text_line, "lines": 0, "first_doc": doc, "first_nth": first}, at, reach
+                found.append(last)
+            last["lines"] = end - start
+        return found
+
+    return pd.Series([runs(*copies) for copies in zip(nth, line, size, first_doc, first_nth, strict=True)], dtype=object)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -131,7 +176,7 @@ def without_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS, rem
     """``documents`` with the later copies of repeated line runs cut from their texts, and
     their number in the column ``removed``, in place of one that was so named. Every row stays, with an empty text if all its
     lines are copies; null texts and rows without a doc_id are unchanged."""
-    doomed = repeated_lines(documents, run_words).withColumnRenamed("lines", removed)
+    doomed = repeated_lines(documents, run_words).select("doc_id", F.col("lines").alias(removed))
     others = [c for c in documents.columns if c != removed]
     joined = documents.select(*others).join(doomed, "doc_id", "left")
     columns = [_without_lines("text", removed).alias("text") if c == "text" else F.col(c) for c in others]

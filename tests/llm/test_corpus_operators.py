@@ -192,6 +192,22 @@ def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark, run_wor
     assert {r.doc_id: r.lines for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("run_words", [1, 5])
+def test_deleted_runs_equal_their_first_copies_and_hold_all_deleted_lines(spark, run_words):
+    rng = np.random.default_rng(6)
+    texts = ["\n".join(rng.choice(["a", "b", "c d", "x y z", ""], rng.integers(0, 15))) for _ in range(100)]
+    held = [[(i, x) for i, x in enumerate(t.split("\n")) if x] for t in texts]
+    for r in lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), run_words).collect():
+        told = []
+        for line, length, first_doc, first_nth in r.runs:
+            nth = [i for i, _ in held[r.doc_id]].index(line)
+            run = held[r.doc_id][nth : nth + length]
+            assert (first_doc, first_nth) < (r.doc_id, nth)
+            assert [x for _, x in run] == [x for _, x in held[first_doc][first_nth : first_nth + length]]
+            told += [i for i, _ in run]
+        assert told == r.lines
+
+
 def test_words_in_earlier_windows_go(documents, empty):
     seen = set()
     got = {r.doc_id: r for r in passages.factored(documents).collect()}
