@@ -172,15 +172,16 @@ def _without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([kept(t, g) for t, g in zip(texts, lines, strict=True)], dtype=object)
 
 
-def without_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS, removed: str = "lines_removed") -> DataFrame:
-    """``documents`` with the later copies of repeated line runs cut from their texts, and
-    their number in the column ``removed``, in place of one that was so named. Every row stays, with an empty text if all its
+def without_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS, removed: str = "lines_removed", runs: str = "runs_removed") -> DataFrame:
+    """``documents`` with the later copies of repeated line runs cut from their texts, their
+    number in the column ``removed`` and the runs, as `repeated_lines` tells them, in the column
+    ``runs``, in place of columns that were so named. Every row stays, with an empty text if all its
     lines are copies; null texts and rows without a doc_id are unchanged."""
-    doomed = repeated_lines(documents, run_words).select("doc_id", F.col("lines").alias(removed))
-    others = [c for c in documents.columns if c != removed]
+    doomed = repeated_lines(documents, run_words).withColumnsRenamed({"lines": removed, "runs": runs})
+    others = [c for c in documents.columns if c not in (removed, runs)]
     joined = documents.select(*others).join(doomed, "doc_id", "left")
     columns = [_without_lines("text", removed).alias("text") if c == "text" else F.col(c) for c in others]
-    return joined.select(*columns, F.coalesce(F.array_size(removed), F.lit(0)).alias(removed))
+    return joined.select(*columns, F.coalesce(F.array_size(removed), F.lit(0)).alias(removed), F.coalesce(runs, F.array().cast(_RUNS)).alias(runs))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def readable(documents: DataFrame) -> DataFrame:
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without later copies of repeated line runs; those left with no word go."""
-    cut = lines.without_repeated_lines(documents, removed="_removed")
-    return cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S")).drop("_removed")
+    cut = lines.without_repeated_lines(documents, removed="_removed", runs="_runs")
+    return cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S")).drop("_removed", "_runs")
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:

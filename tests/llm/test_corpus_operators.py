@@ -192,6 +192,14 @@ def test_repeated_runs_of_several_lines_are_found_like_one_by_one(spark, run_wor
     assert {r.doc_id: r.lines for r in found.collect()} == expected
 
 
+def test_deleted_runs_of_many_lines_are_told_with_their_first_copy(spark):
+    first = [f"line {i} of the first text" for i in range(13)]
+    texts = [first, ["own start", *first[2:12], "own end"], ["", *first, "own end"], ["other", "lines"]]
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: [tuple(run) for run in r.runs_removed] for r in lines.without_repeated_lines(rows).collect()}
+    assert got == {0: [], 1: [(1, 10, 0, 2)], 2: [(1, 13, 0, 0), (14, 1, 1, 11)], 3: []}
+
+
 @pytest.mark.parametrize("run_words", [1, 5])
 def test_deleted_runs_equal_their_first_copies_and_hold_all_deleted_lines(spark, run_words):
     rng = np.random.default_rng(6)
