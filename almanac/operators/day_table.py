@@ -24,6 +24,12 @@ def create_day_table(warehouse: Warehouse, table: str, like: DataFrame, day: str
     warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name(table)} ({columns}) USING parquet PARTITIONED BY (`{day}`)")
 
 
+def one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with one row for each ``key``. They are shuffled before copies are dropped: a task
+    would sort all that it reads otherwise, and large files can be read by one task."""
+    return rows.repartition(F.col(key)).dropDuplicates([key])
+
+
 def merge_delivery(warehouse: Warehouse, delivered: DataFrame, table: str, key: str = "event_key", day: str = "dt") -> None:
     """Add the events of ``delivered`` that ``table`` lacks, creating the table if absent.
 
@@ -39,5 +45,5 @@ def merge_delivery(warehouse: Warehouse, delivered: DataFrame, table: str, key:
     # Few values reach the driver, one for each delivered day; they prune the stored days.
     days = [r[0] for r in delivered.select(day).distinct().collect()]
     known = stored.where(F.col(day).isin(days)).select(day, key)
-    fresh = delivered.join(known, [day, key], "left_anti").dropDuplicates([key])
+    fresh = one_row_each(delivered.join(known, [day, key], "left_anti"), key)
     warehouse.append_positional(fresh.hint("rebalance", day).select(*stored.columns), table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from almanac.operators.day_table import DeliveryError, merge_delivery
+from almanac.operators.day_table import DeliveryError, merge_delivery, one_row_each
 from almanac.warehouse import Warehouse
 
 EVENTS = [(i, f"2024040{i % 4 + 1}" if i % 9 else "d/ 1=%é", None if i % 5 else "NA", float("nan") if i % 3 else 0.5) for i in range(60)]
@@ -62,3 +62,10 @@ def test_rows_without_key_or_day_are_refused(spark, row):
     with pytest.raises(DeliveryError):
         merge_delivery(wh, spark.createDataFrame([row], DDL), "events")
     assert not wh.exists("events")
+
+
+def test_rows_are_shuffled_before_copies_are_dropped(spark):
+    distinct = one_row_each(spark.createDataFrame(EVENTS + EVENTS, DDL), "event_key")
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert distinct.count() == len({e[0] for e in EVENTS})
