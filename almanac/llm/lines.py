@@ -162,7 +162,7 @@ def _later_copies(level: DataFrame, size: int, length: int) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
+def _cut_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
     def kept(text: str | None, gone: np.ndarray | None) -> str | None:
         if text is None or gone is None:
             return text
@@ -172,6 +172,11 @@ def _without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([kept(t, g) for t, g in zip(texts, lines, strict=True)], dtype=object)
 
 
+# Marked non-deterministic only so the optimizer doesn't copy it into filters on the texts: each
+# text would be cut twice, and each task would hold two Python workers at once.
+_without_lines = _cut_lines.asNondeterministic()
+
+
 def without_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS, removed: str = "lines_removed", runs: str = "runs_removed") -> DataFrame:
     """``documents`` with the later copies of repeated line runs cut from their texts, their
     number in the column ``removed`` and the runs, as `repeated_lines` tells them, in the column

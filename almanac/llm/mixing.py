@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict, deque
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,13 @@ def _way(start: str, members: dict[str, list[Source]], users: dict[Source, set[s
     return []
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """``rows`` as a table. By way of Arrow, Spark reads them itself; from a plain list it would
+    start Python workers on executors, which keep their memory while idle."""
+    schema = pa.schema(columns.items())
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema))
+
+
 def mix(documents: DataFrame, quotas: dict[Source, float], copies: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """doc_id, size and copies (0 to ``copies``) for rows of doc_id, sources (array) and size,
     a table that keeps its rows when read again.
@@ -109,7 +117,7 @@ def mix(documents: DataFrame, quotas: dict[Source, float], copies: int = MOST_CO
     taken = route(sizes, {s: json.loads(s) for s in sizes}, quotas, copies)
     whole = {s: int((taken[s] + 0.5) // sizes[s]) for s in sizes}
     rest = {s: max(0, int(taken[s] - whole[s] * sizes[s])) for s in sizes}
-    plan = spark.createDataFrame([(s, whole[s], rest[s]) for s in sizes], "set string, whole int, rest long")
+    plan = _small_table(spark, [(s, whole[s], rest[s]) for s in sizes], set=pa.string(), whole=pa.int32(), rest=pa.int64())
     earlier = Window.partitionBy("set").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select("set", "share", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
     own = Window.partitionBy("set", "share").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -123,7 +131,7 @@ def mix(documents: DataFrame, quotas: dict[Source, float], copies: int = MOST_CO
         if more := min(copies - whole[name] - inside, (rest[name] - used.get(name, 0)) // size):
             used[name] = used.get(name, 0) + more * size
             added.append((name, doc_id, more))
-    more = spark.createDataFrame(added, "set string, doc_id long, more int")
+    more = _small_table(spark, added, set=pa.string(), doc_id=pa.int64(), more=pa.int32())
     chosen = placed.join(more, ["set", "doc_id"], "left")
     times = F.coalesce("whole", F.lit(0)) + F.coalesce(fits.cast("int"), F.lit(0)) + F.coalesce("more", F.lit(0))
     return chosen.select("doc_id", "size", times.alias("copies"))
@@ -138,7 +146,8 @@ def mix_by_source(documents: DataFrame) -> DataFrame:
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = weighted_targets(sizes, {s: WEIGHTS[i % len(WEIGHTS)] for i, s in enumerate(ordered)})
-    named = spark.createDataFrame([(s, sizes[s], targets[s]) for s in ordered], "source string, source_size long, target double")
+    rows = [(s, sizes[s], targets[s]) for s in ordered]
+    named = _small_table(spark, rows, source=pa.string(), source_size=pa.int64(), target=pa.float64())
     chosen = mix(sized.withColumn("sources", F.array("source")), targets).groupBy("doc_id").agg(F.min("copies").alias("copies"))
     joined = sized.join(chosen, "doc_id").join(named.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     return joined.drop("_source")

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -317,6 +318,20 @@ def test_stages_keep_columns(documents, empty, stage):
     assert stage(empty).count() == 0
 
 
+def test_filters_on_cut_texts_cut_them_once(documents):
+    plan = pipeline_stages.without_repeated_lines(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_mixing_starts_no_python_workers(documents, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("rows go through Python workers")
+
+    sources = {r.doc_id for r in documents.collect()}
+    monkeypatch.setattr(SparkContext, "parallelize", refuse)
+    assert {r.doc_id for r in pipeline_stages.mixed(documents).collect()} <= sources
+
+
 def test_unlabelled_documents_with_letters_are_readable(documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in pipeline_stages.readable(unlabelled).collect()} == set(range(3, 10))
