@@ -121,8 +121,10 @@ class Warehouse:
     ) -> None:
         """Replace ``table`` once for each of ``turns``, (value, frame) pairs: with ``columns`` of the
         rows of that frame (counted from 0) that have the value in the text column ``key``. Each
-        frame is written once; each replacement is a switch."""
-        versions, shown = [self.add_version(df, table, key) for df in frames], ", ".join(f"`{c}`" for c in columns)
+        frame is written once, sorted by ``key`` so that readers skip most other rows, and not in a
+        file for each value, as there can be very many; each replacement is a switch."""
+        sorted_frames = (df.hint("rebalance", key).sortWithinPartitions(key) for df in frames)
+        versions, shown = [self.add_version(df, table) for df in sorted_frames], ", ".join(f"`{c}`" for c in columns)
         for value, frame in turns:
             self.switch(table, f"SELECT {shown} FROM {versions[frame]} WHERE `{key}` = {text_literal(str(value))}")
         self._drop_old_versions(table, versions)

@@ -4,6 +4,7 @@ table alone, appends go by position and keep duplicates."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from almanac.warehouse import Warehouse, checked_identifier
 
@@ -16,6 +17,14 @@ def test_replace_changes_rows_and_schema(spark):
     assert table.columns == ["share"] and table.count() == 1
 
 
+def test_many_replacements_in_turn_share_few_files(spark):
+    wh = Warehouse.fresh(spark, "warehouse-test")
+    rows = spark.range(60).select("id", F.col("id").cast("string").alias("_key"))
+    wh.replace_in_turn([rows], "t_latest", "_key", [(i, 0) for i in range(60)], ["id"])
+    assert [r.id for r in wh.read("t_latest").collect()] == [59]
+    assert len(spark.read.parquet(f"{wh.location}/*_version").inputFiles()) < 10
+
+
 def test_create_if_absent_leaves_existing_table(spark):
     wh = Warehouse.fresh(spark, "warehouse-test")
     assert wh.create_if_absent("t", [("id", "INT"), ("note", "VARCHAR(400)")])
