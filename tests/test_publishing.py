@@ -56,6 +56,16 @@ def test_publish_sequence(spark):
     assert {(r.job, r.updated_date, r.started) for r in log} == {("loads", CLOCK.date(), CLOCK)}
 
 
+def test_a_published_frame_is_counted_without_another_read(spark, monkeypatch):
+    wh, read, tables = Warehouse.fresh(spark, "publish-test"), Warehouse.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "read", lambda self, table: tables.append(table) or read(self, table))
+        for ids in ([1.0, 1.0, None], []):
+            publishing.publish_frame(wh, spark.createDataFrame([(i,) for i in ids], "id double"), "t", clock=_clock)
+    assert tables.count("t_latest") == 2
+    assert sorted(r.load_rows for r in wh.read("t_commits").collect()) == [0, 3]
+
+
 def test_publish_rejects_long_text_before_writing(spark):
     wh = Warehouse.fresh(spark, "publish-test")
     df = spark.createDataFrame([("é" * 201,)], "note string")
