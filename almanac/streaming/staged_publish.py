staged_publish_stream: find latest uploads once for all targets

Symptom: For every target table, a micro-batch went through all its uploads four times and split their records again each time: to find the latest upload, to write it, to append and to log.
Evidence: With 4,000 uploads for six targets there were 26 scans of the cached batch, 45 shuffle steps and 17.3 s of CPU time; the permanent tables were left in so many small files that reading them took 415 tasks.
Fix: Latest uploads and log rows come from one row for each upload, once for all targets. The join that picks the latest rows broadcasts one key for each target. Appended rows are brought together by day first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 377 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 4.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 2526 -> 498 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 62.48 -> 24.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 945 -> 336 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 4.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -58,29 +58,38 @@ def publish_micro_batch(warehouse: Warehouse, batch: DataFrame, user: str = DEFA
             warehouse.create_with_ddl_if_absent(FAILURES_TABLE, FAILURES_DDL)
         warehouse.append_positional(failed, FAILURES_TABLE)
         loaded = staged_csv.loaded_records(uploads)
-        targets = sorted(r[0] for r in loaded.select("target_table").distinct().collect())
+        # What needs no records is found once for all targets, from a row for each upload.
+        arrived = staged_csv.uploads_with_rows(uploads)
+        counts = dict(arrived.groupBy("target_table").count().collect())
+        newest = staged_csv.latest_uploads(arrived).checkpoint()
 
         def log_loads(target: str, loads: DataFrame) -> None:
             warehouse.append_load_log(f"{target}_history", load_log_rows(loads, target, user, started, clock()))
 
         def load_target(target: str) -> None:
-            rows = loaded.where(F.col("target_table") == F.lit(target)).withColumn(DAY, day_of_upload()).select(*PERMANENT_COLUMNS)
+            own = F.col("target_table") == F.lit(target)
+            rows = loaded.where(own).withColumn(DAY, day_of_upload()).select(*PERMANENT_COLUMNS)
             if warehouse.exists(target):
                 # Materialise what the table lacks before writing, so a replayed batch or
                 # a repeated upload neither appends, replaces the latest table nor logs.
-                fresh = missing_rows(rows, same_days(warehouse.read(target), rows), ROW_KEY).checkpoint()
+                days = arrived.where(own).select(day_of_upload().alias(DAY))
+                fresh = missing_rows(rows, same_days(warehouse.read(target), days), ROW_KEY).checkpoint()
                 if fresh.isEmpty():
                     log_loads(target, warehouse.spark.range(unlogged_uploads(warehouse, target)))
                     return
+                latest = staged_csv.latest_uploads(fresh)
+                loads = fresh.select(*staged_csv.UPLOAD_ID).distinct()
             else:
                 create_day_table(warehouse, target, rows, DAY)
                 fresh = rows
-            latest = staged_csv.latest_uploads(fresh).select(*staged_csv.STAGED_COLUMNS)
-            warehouse.replace(latest, f"{target}_latest")
-            warehouse.append_positional(fresh, target)
-            log_loads(target, fresh.select(*staged_csv.UPLOAD_ID).distinct())
-
-        for_each_table(load_target, targets)
+                latest = staged_csv.loaded_records(newest.where(own))
+                loads = warehouse.spark.range(counts[target])
+            warehouse.replace(latest.select(*staged_csv.STAGED_COLUMNS), f"{target}_latest")
+            # Rows of a day are brought together, so that its folder gets few files.
+            warehouse.append_positional(fresh.hint("rebalance", DAY), target)
+            log_loads(target, loads)
+
+        for_each_table(load_target, sorted(counts))
     finally:
         uploads.unpersist()
 

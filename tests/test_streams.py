@@ -136,3 +136,23 @@ def test_uploads_with_one_key_and_time_both_load_and_a_missing_log_row_is_added(
     for _ in range(2):
         staged_publish.publish_micro_batch(wh, uploads)
         assert (wh.read("t").count(), wh.read("t_history").count()) == (2, 2)
+
+
+def test_latest_uploads_are_found_once_for_all_targets_and_days_get_few_files(spark, monkeypatch):
+    # Made-up uploads: sent twice, of two days, without a time, without a record and with a bad number.
+    header, record = "dt,visit_id,destination,minutes,run_day,note\n", "20240401,{},A,1.5,2024-04-01,x\n"
+    rows = [(f"k{i}", dt.datetime(2024, 4, 1 + i % 2, 9, i), "days", header + record.format(i)) for i in range(40)]
+    rows += [("k", None, "untimed", header + record.format(1)), (None, dt.datetime(2024, 4, 1), "unnamed", header + record.format(1))]
+    rows += [("empty", dt.datetime(2024, 4, 9), "days", header), ("bad", dt.datetime(2024, 4, 9), "days", header + record.format("x"))]
+    uploads = spark.createDataFrame(rows * 2, "object_key string, staged_at timestamp_ntz, target_table string, body string")
+    wh, latest, calls = Warehouse.fresh(spark, "odd-uploads"), staged_publish.staged_csv.latest_uploads, []
+    with monkeypatch.context() as patch:
+        patch.setattr(staged_publish.staged_csv, "latest_uploads", lambda frame: calls.append(frame) or latest(frame))
+        staged_publish.publish_micro_batch(wh, uploads)
+    assert len(calls) == 1
+    assert len(wh.read("days").inputFiles()) == 2
+    state = {t: tuple(wh.read(f"{t}{end}").count() for end in ("", "_latest", "_history")) for t in ("days", "untimed", "unnamed")}
+    # Uploads that can't be told by name and time are stored, but are never the latest.
+    assert state == {"days": (40, 1, 40), "untimed": (1, 0, 1), "unnamed": (1, 0, 1)}
+    assert wh.read("days_latest").first().visit_id == 39
+    assert [r.object_key for r in wh.read("staged_upload_failures").collect()] == ["bad"]
