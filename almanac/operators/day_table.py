visits_table_build: shuffle whole events once instead of twice

Symptom: visits_table_build moved every event twice in full: by key to drop copies, then by day to write the folders.
Evidence: The merge of 2,346,000 events shuffled 577 MB, that of 23,460,000 events 5,860 MB.
Fix: The pass that lists the delivered days now counts their events too. Events are placed by day and by a hash of their key, and each task gets as many places, so one shuffle brings copies together and leaves few files for each day. Only keys and days are shuffled besides; a key that comes on several days is still stored once.
Effect: at 1 GB of input CPU 797 -> 767 s, shuffle 6.28 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 3226 -> 3214 s, shuffle 39.04 -> 17.51 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 12.11 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 571 MB; with hot keys, at 1 GB of input CPU 679 -> 783 s, shuffle 6.26 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -8,11 +8,17 @@ don't matter, and one that stopped half-way is simply delivered again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.warehouse import Warehouse
 
+#: Events that a task of a delivery sorts and writes, unless the session's number of shuffle
+#: partitions is too small for that.
+EVENTS_PER_TASK = 100_000
+
 
 class DeliveryError(ValueError):
     """A delivery can't be stored; nothing was written."""
@@ -24,10 +30,37 @@ def create_day_table(warehouse: Warehouse, table: str, like: DataFrame, day: str
     warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name(table)} ({columns}) USING parquet PARTITIONED BY (`{day}`)")
 
 
-def one_row_each(rows: DataFrame, key: str) -> DataFrame:
+def one_row_each(rows: DataFrame, *key: str, task: str | None = None, tasks: int = 1) -> DataFrame:
     """``rows`` with one row for each ``key``. They are shuffled before copies are dropped: a task
-    would sort all that it reads otherwise, and large files can be read by one task."""
-    return rows.repartition(F.col(key)).dropDuplicates([key])
+    would sort all that it reads otherwise, and large files can be read by one task. The column
+    ``task``, if given, says which of ``tasks`` gets a row; copies must have the same."""
+    if task is None:
+        return rows.repartition(*key).dropDuplicates([*key])
+    return rows.repartitionById(tasks, F.col(task)).dropDuplicates([*key, task])
+
+
+def delivered_days(delivered: DataFrame, key: str, day: str) -> DataFrame:
+    """Each ``day`` of ``delivered``: its ``events``, whether any lacks its ``key`` (``no_key``), and
+    whether any has its key on an earlier day too (``moved``). Only keys and days are shuffled."""
+    before = F.lag(day).over(Window.partitionBy(key).orderBy(day))
+    found = delivered.select(key, day).withColumn("moved", F.coalesce(before != F.col(day), F.lit(False)))
+    return found.groupBy(day).agg(F.count("*").alias("events"), F.bool_or(F.col(key).isNull()).alias("no_key"), F.bool_or("moved").alias("moved"))
+
+
+def with_task(rows: DataFrame, days: list[tuple[str, int]], key: str, day: str) -> tuple[DataFrame, int]:
+    """``rows`` with the column ``_task``, and the number of tasks. Events are placed by day and,
+    within it, by a hash of their key, and each task has as many places. So copies come together,
+    a task writes to few days, and a large day is shared by many tasks. ``days`` are (day, events)."""
+    first, places = 0, []
+    for name, events in days:
+        places.append((name, first, events))
+        first += events
+    # More tasks than the session asks for could make each task that sends rows buffer them.
+    per_task = max(EVENTS_PER_TASK, ceil(first / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    known = rows.sparkSession.createDataFrame(places, f"`{day}` string, _first bigint, _events bigint")
+    place = F.col("_first") + F.pmod(F.xxhash64(key), F.col("_events"))
+    task = F.floor(place / per_task).cast("int")
+    return rows.join(F.broadcast(known), day).withColumn("_task", task).drop("_first", "_events"), max(1, ceil(first / per_task))
 
 
 def merge_delivery(warehouse: Warehouse, delivered: DataFrame, table: str, key: str = "event_key", day: str = "dt") -> None:
@@ -36,14 +69,19 @@ def merge_delivery(warehouse: Warehouse, delivered: DataFrame, table: str, key:
     Rows with the same ``key`` are copies, on one ``day``, and one of them is stored, its values
     as delivered. Rows must have a key and a day, and a day must not be empty text, which no
     folder can be named by: else the delivery is refused."""
-    if not delivered.where(F.col(key).isNull() | F.col(day).isNull() | (F.col(day) == "")).isEmpty():
+    # Few values reach the driver, one row for each delivered day; they prune the stored days.
+    found = delivered_days(delivered, key, day).collect()
+    days = [r[day] for r in found]
+    if any(r.no_key for r in found) or None in days or "" in days:
         raise DeliveryError(f"every row needs values in {key} and {day}")
     create_day_table(warehouse, table, delivered, day)
     # Days that a stopped write had filled but not yet listed are found first.
     warehouse.spark.sql(f"ALTER TABLE {warehouse.name(table)} RECOVER PARTITIONS")
     stored = warehouse.read(table)
-    # Few values reach the driver, one for each delivered day; they prune the stored days.
-    days = [r[0] for r in delivered.select(day).distinct().collect()]
     known = stored.where(F.col(day).isin(days)).select(day, key)
-    fresh = one_row_each(delivered.join(known, [day, key], "left_anti"), key)
-    warehouse.append_positional(fresh.hint("rebalance", day).select(*stored.columns), table)
+    fresh = delivered.join(known, [day, key], "left_anti")
+    if any(r.moved for r in found):
+        fresh = one_row_each(fresh, key)
+    # Whole rows are shuffled once, both to drop copies and to write each day to few files.
+    placed, tasks = with_task(fresh, [(r[day], r.events) for r in found], key, day)
+    warehouse.append_positional(one_row_each(placed, day, key, task="_task", tasks=tasks).select(*stored.columns), table)

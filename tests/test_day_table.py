@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from almanac.operators import day_table
 from almanac.operators.day_table import DeliveryError, merge_delivery, one_row_each
 from almanac.warehouse import Warehouse
 
@@ -69,3 +70,36 @@ def test_rows_are_shuffled_before_copies_are_dropped(spark):
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
     assert distinct.count() == len({e[0] for e in EVENTS})
+
+
+def test_whole_rows_are_shuffled_once(spark, monkeypatch):
+    wh, append, plans = Warehouse.fresh(spark, "one-shuffle"), Warehouse.append_positional, []
+
+    def seen(self, df, table):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        append(self, df, table)
+
+    monkeypatch.setattr(Warehouse, "append_positional", seen)
+    merge_delivery(wh, spark.createDataFrame(EVENTS * 2, DDL), "events")
+    assert len([line for line in plans[0].splitlines() if "- Exchange " in line]) == 1
+
+
+def test_a_large_day_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(day_table, "EVENTS_PER_TASK", 20)
+    rows = [(i, "20240401" if i % 5 else f"202405{i % 30 + 1:02}", None, 1.0) for i in range(200)]
+    wh = Warehouse.fresh(spark, "large-day")
+    merge_delivery(wh, spark.createDataFrame(rows * 2, DDL), "events")
+    assert _stored(wh) == sorted(map(repr, spark.createDataFrame(rows, DDL).collect()))
+    assert len(_files(wh, "20240401")) > 5
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed, tasks = day_table.with_task(spark.createDataFrame(rows, DDL), [("20240401", 1000 * most)], "event_key", "dt")
+    assert tasks == most and placed.where("_task < 0 or _task >= " + str(most)).isEmpty()
+    merge_delivery(wh, spark.createDataFrame([], DDL), "events")
+    assert wh.read("events").count() == 200
+
+
+def test_a_key_that_comes_on_several_days_of_a_delivery_is_stored_once(spark):
+    wh = Warehouse.fresh(spark, "moved-key")
+    rows = [(1, "20240401", "a", 1.0), (1, "20240402", "b", 1.0), (1, "20240403", "c", 1.0), (2, "20240402", "d", 1.0)]
+    merge_delivery(wh, spark.createDataFrame(rows, DDL), "events")
+    assert sorted(r.event_key for r in wh.read("events").collect()) == [1, 2]
